@@ -25,13 +25,15 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
         s = df[c]
         if pd.api.types.is_datetime64_any_dtype(s):
             s = pd.to_datetime(s, utc=True).dt.tz_localize(None).astype("datetime64[us]")
-            s = s.map(lambda v: None if pd.isna(v) else str(v))
+            midnight = bool((s.dropna() == s.dropna().dt.normalize()).all())
+            s = s.map(lambda v: None if pd.isna(v) else (str(v.date()) if midnight else str(v)))
         elif s.dtype == object and len(s.dropna()) and hasattr(s.dropna().iloc[0], "quantize"):
             s = s.astype(float).round(6)
         elif pd.api.types.is_float_dtype(s):
             s = s.round(6)
         elif s.dtype == object:
             s = s.map(lambda v: None if v is pd.NaT else v)
+            s = s.map(lambda v: str(v.date()) if isinstance(v, pd.Timestamp) and v == v.normalize() else v)
             s = s.map(lambda v: v if v is None or not isinstance(v, (list, np.ndarray)) else "|".join(map(str, v)))
             s = s.map(lambda v: str(v) if v is not None and not isinstance(v, str) else v)
         out[c] = s
