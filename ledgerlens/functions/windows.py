@@ -91,3 +91,48 @@ def blocked_running_sum(
         .withColumn(out_col, F.col("_prior") + F.col("_within"))
         .drop(BLOCK, "_within", "_prior")
     )
+
+
+def prefix_sums(
+    df: DataFrame,
+    keys: list[str],
+    block_col: str,
+    order_cols: list,
+    values: dict[str, Column],
+) -> DataFrame:
+    """Inclusive running sums of ``values`` per ``keys`` in (block, order) order, as a distributed prefix sum.
+
+    ``block_col`` must be non-decreasing along the order. Sums per
+    (keys, block) are accumulated over blocks (a small table), and each row
+    adds its within-block running sum, so no single task needs all rows of a
+    key. With a constant key this is a global cumulative sum.
+    """
+    within_w = Window.partitionBy(*keys, block_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    names = list(values)
+    staged = df.select("*", *[v.alias(f"_v_{n}") for n, v in values.items()])
+    within = staged.select("*", *[F.sum(f"_v_{n}").over(within_w).alias(f"_w_{n}") for n in names])
+    totals = staged.groupBy(*keys, block_col).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+    prior_w = Window.partitionBy(*keys).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select(*keys, block_col, *[
+        F.coalesce(F.sum(f"_t_{n}").over(prior_w), F.lit(0)).alias(f"_p_{n}") for n in names
+    ])
+    out = within.join(prior, [*keys, block_col], "inner")
+    out = out.select("*", *[(F.col(f"_p_{n}") + F.col(f"_w_{n}")).alias(n) for n in names])
+    return out.drop(*[f"_{p}_{n}" for p in ("v", "w", "p") for n in names])
+
+
+def value_blocks(df: DataFrame, value_col: str, rows_per_block: int = 2_000_000, max_blocks: int = 256) -> Column:
+    """A block number that is non-decreasing in ``value_col``, from approximate quantile boundaries.
+
+    The number of blocks grows with the number of distinct values, so each
+    block of a global ordering fits one task; equal values share a block.
+    """
+    stats = df.agg(F.approx_count_distinct(value_col).alias("n")).first()
+    n = int(stats["n"] or 0)
+    blocks = max(1, min(max_blocks, -(-n // rows_per_block)))
+    if blocks == 1:
+        return F.lit(0)
+    qs = [i / blocks for i in range(1, blocks)]
+    bounds = df.agg(F.percentile_approx(value_col, qs, 10_000).alias("b")).first()["b"]
+    bounds = sorted(set(float(b) for b in bounds))
+    return sum((F.when(F.col(value_col) > F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
