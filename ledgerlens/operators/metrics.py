@@ -142,11 +142,19 @@ def pinball_loss(df: DataFrame, y: str = "y", pred: str = "pred", q: float = 0.9
 
 
 def ranked_lists(df: DataFrame, list_col: str, score: str, tie: str, rel: str) -> DataFrame:
-    """Rank within each list (1 = highest score, ties by ``tie``) and running relevant count."""
-    w = Window.partitionBy(list_col).orderBy(F.col(score).desc(), F.col(tie).asc())
-    return df.select(list_col, F.col(rel).cast("double").alias("rel"), F.col(score).alias("_s"), F.col(tie).alias("_tie"),
-                     F.row_number().over(w).alias("rank"),
-                     F.sum(F.col(rel).cast("double")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("hits"))
+    """Rank within each list (1 = highest score, ties by ``tie``) and the running relevant count.
+
+    Both are prefix sums per list over score blocks, so a list that holds a
+    large share of all rows is spread over as many tasks as it has blocks.
+    """
+    staged = df.select(
+        list_col, F.col(rel).cast("double").alias("rel"), F.col(score).cast("double").alias("_s"),
+        F.col(tie).alias("_tie"), (-F.col(score).cast("double")).alias("_neg"),
+    )
+    staged = staged.withColumn("_blk", value_blocks(staged, "_neg"))
+    out = prefix_sums(staged, [list_col], "_blk", [F.col("_s").desc(), F.col("_tie").asc()],
+                      {"rank": F.lit(1).cast("long"), "hits": F.col("rel")})
+    return out.drop("_neg", "_blk")
 
 
 def ranking_metrics_at_k(df: DataFrame, list_col: str, score: str, tie: str, rel: str, k: int = 5) -> DataFrame:
