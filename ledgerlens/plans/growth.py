@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import growth
-from ..session import prepare
-from ..sources.io import save_and_reload
+from ..operators import growth, metrics, models
+from ..session import prepare, table_path
+from ..sources.io import save_and_reload, write_report, write_table
 from ..sources.tables import load
 
 
@@ -101,3 +104,158 @@ SELECT 100.0 * AVG(CASE WHEN deposit_success_amt > 0 THEN 1.0 ELSE 0.0 END) AS p
   AVG(net) AS mean_net_revenue,
   CASE WHEN SUM(net) = 0 THEN 0 ELSE 100.0 * SUM(loss_fraud) / SUM(net) END AS fraud_loss_pct_net
 FROM d"""
+
+
+# Models and policy
+
+FEATURE_EXCLUDE = {"user_id", "week", "week_start", "risk_tier", "arm", *growth.TARGETS, "net_revenue"}
+
+
+def _model_features(feats: DataFrame) -> list[str]:
+    return models.numeric_features(feats, FEATURE_EXCLUDE)
+
+
+def train_uplift(spark: SparkSession, base: str, min_rows: int = 20, seed: int = 42) -> DataFrame:
+    """T-learner: one boosted net-revenue model per arm, every model scoring every user-week.
+
+    Each arm's rows are split 80/20 by a seeded hash of (user, week); the
+    hold-out MAE of each model and of predicting the training mean are
+    written as a report, and arms with fewer than ``min_rows`` rows are
+    reported and skipped. Models and the prediction table are written.
+    """
+    feats = feature_table(spark, base)
+    cols = _model_features(feats)
+    data = models.assemble(feats, cols).cache()
+
+    def fit_arm(arm: str):
+        rows = data.where((F.col("arm") == arm) & F.col("net_revenue").isNotNull())
+        rows = rows.withColumn("_test", models.unit_hash("user_id", "week", seed=seed) >= F.lit(0.8))
+        n = rows.count()
+        if n < min_rows:
+            return arm, None, (arm, n, None, None, f"skipped: {n} rows")
+        train, test = rows.where(~F.col("_test")), rows.where(F.col("_test"))
+        model = models.fit_gbt_regressor(train, "features", "net_revenue", seed=seed)
+        model.write().overwrite().save(table_path(spark, "growth", "uplift_models", arm))
+        mean = train.agg(F.avg("net_revenue")).first()[0]
+        err = model.transform(test).agg(
+            F.avg(F.abs(F.col("prediction") - F.col("net_revenue"))).alias("mae"),
+            F.avg(F.abs(F.lit(mean) - F.col("net_revenue"))).alias("mae_mean")).first()
+        return arm, model, (arm, n, err["mae"], err["mae_mean"], "trained")
+
+    # The arms are independent fits; submitting them from parallel threads lets their Spark jobs interleave.
+    with ThreadPoolExecutor(max_workers=len(growth.ARMS)) as pool:
+        results = list(pool.map(fit_arm, growth.ARMS))
+    fitted = {arm: model for arm, model, _ in results if model is not None}
+    report = [r for _, _, r in results]
+    pred = data
+    for arm, model in fitted.items():
+        pred = model.setPredictionCol(f"yhat_{arm}").transform(pred)
+    for arm in growth.ARMS:
+        if arm not in fitted:
+            pred = pred.withColumn(f"yhat_{arm}", F.lit(None).cast("double"))
+    pred = growth.uplift_vs_control(pred.drop("features"))
+    out = pred.select("user_id", "week", "arm", "net_revenue", "bonus_cost", *[f"yhat_{a}" for a in growth.ARMS],
+                      *[f"uplift_vs_control__{a}" for a in growth.ARMS if a != "control"], "best_arm_naive")
+    stored = save_and_reload(spark, out, "growth", "uplift_predictions")
+    data.unpersist()
+    rep = spark.createDataFrame(report, "arm string, rows bigint, holdout_mae double, mean_baseline_mae double, status string")
+    write_report(rep, table_path(spark, "growth", "uplift_training_report"))
+    return stored
+
+
+def growth_uplift_training(spark: SparkSession, base: str) -> DataFrame:
+    pred = train_uplift(spark, base)
+    return pred.select("user_id", "week", "arm", *[f"yhat_{a}" for a in growth.ARMS],
+                       *[f"uplift_vs_control__{a}" for a in growth.ARMS if a != "control"], "best_arm_naive")
+
+
+def train_risk(spark: SparkSession, base: str, seed: int = 42, weight_supervised: float = 0.7) -> DataFrame:
+    """Fraud-or-abuse risk per user-week: a class-balanced forest, an isolation forest and their blend.
+
+    The forest trains on a stratified 80/20 split; its hold-out average
+    precision, precision, recall and F1 at 0.5 are written as a report. The
+    isolation forest trains on the same training rows and scores all rows;
+    its score is min-max scaled over all rows. Both models are written.
+    """
+    feats = feature_table(spark, base)
+    cols = _model_features(feats)
+    label = ((F.col("fraud_flag_14d") > 0) | (F.col("abuse_flag_14d") > 0)).cast("int")
+    data = models.assemble(feats.withColumn("label_risk_any", label), cols)
+    classes = data.select("label_risk_any").distinct().count()
+    if classes < 2:
+        raise ValueError("risk labels hold a single class; the supervised model cannot be trained")
+    data = models.stratified_split(data, ["user_id", "week"], "label_risk_any", 0.2, seed)
+    data = models.balanced_weights(data, "label_risk_any").cache()
+    train = data.where(F.col("split") == "train")
+    forest = models.fit_random_forest(train, "features", "label_risk_any", "weight", trees=200, seed=seed)
+    forest.write().overwrite().save(table_path(spark, "growth", "risk_supervised_model"))
+    iso = models.fit_isolation_forest(train.withColumn("_row", F.xxhash64("user_id", "week")), cols, "_row",
+                                      trees=200, sample_size=256, seed=seed)
+    write_table(iso.to_frame(spark), table_path(spark, "growth", "risk_isoforest_model"))
+    sup = models.positive_probability(forest.transform(data)).select(
+        "user_id", "week", "split", "label_risk_any", *cols, F.col("prob").alias("risk_supervised"))
+    anom = models.score_isolation_forest(sup, iso, ["user_id", "week", "split", "label_risk_any", "risk_supervised"],
+                                         out_col="_anom")
+    anom = save_and_reload(spark, anom, "growth", "risk_stage")
+    rng = anom.agg(F.min("_anom").alias("lo"), F.max("_anom").alias("hi"))
+    scored = anom.crossJoin(F.broadcast(rng)).withColumn(
+        "risk_anomaly_norm", (F.col("_anom") - F.col("lo")) / (F.col("hi") - F.col("lo") + F.lit(1e-9)))
+    scored = scored.withColumn(
+        "risk_blend", F.lit(weight_supervised) * F.col("risk_supervised")
+        + F.lit(1 - weight_supervised) * F.col("risk_anomaly_norm"))
+    out = scored.select("user_id", "week", "risk_supervised", "risk_anomaly_norm", "risk_blend", "label_risk_any",
+                        "split")
+    stored = save_and_reload(spark, out, "growth", "risk_scores")
+    test = stored.where(F.col("split") == "test").select(
+        F.col("label_risk_any").alias("label"), F.col("risk_supervised").alias("score"),
+        (F.col("risk_supervised") > 0.5).cast("int").alias("pred"))
+    ap = metrics.average_precision(test)
+    cls = metrics.classification_metrics(test).where(F.col("average") == "binary").select("precision", "recall", "f1")
+    write_report(ap.crossJoin(cls), table_path(spark, "growth", "risk_training_report"))
+    data.unpersist()
+    return stored.drop("split")
+
+
+def growth_risk_training(spark: SparkSession, base: str) -> DataFrame:
+    return train_risk(spark, base)
+
+
+def optimize_policy(spark: SparkSession, base: str, pred: DataFrame | None = None, risk: DataFrame | None = None,
+                    lambda_risk: float = 2.0, max_avg_risk: float = 0.08, max_avg_bonus: float = 0.5,
+                    max_moves: int | None = 1000) -> DataFrame:
+    """Risk-adjusted arm choice per user-week, repaired to the risk and bonus guardrails; table and report written."""
+    pred = pred if pred is not None else train_uplift(spark, base)
+    risk = risk if risk is not None else train_risk(spark, base)
+    util = growth.arm_utilities(pred, risk, lambda_risk=lambda_risk)
+    util = save_and_reload(spark, util, "growth", "policy_utilities")
+    counts = util.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("arm_initial") == "reco_small_bonus").alias("b"),
+                      F.avg("risk_blend").alias("r")).first()
+    moves = growth.policy_moves(counts["n"], counts["b"], counts["r"] or 0.0, max_avg_risk, max_avg_bonus,
+                                max_moves=max_moves)
+    policy = save_and_reload(spark, growth.repair_policy(util, moves), "growth", "policy_recommendations")
+    params = {"lambda_risk": lambda_risk, "max_avg_risk": max_avg_risk, "max_avg_bonus": max_avg_bonus,
+              "max_moves": max_moves, "moves_planned": moves}
+    write_report(growth.policy_report(policy, params, max_avg_risk=max_avg_risk, max_avg_bonus=max_avg_bonus),
+                 table_path(spark, "growth", "policy_report"))
+    return policy
+
+
+def growth_policy_optimization(spark: SparkSession, base: str) -> DataFrame:
+    return optimize_policy(spark, base).select("user_id", "week", "risk_blend", "arm_initial", "arm_choice", "moved")
+
+
+def risk_reward_frontier(spark: SparkSession, base: str) -> DataFrame:
+    return growth.risk_reward_frontier(optimize_policy(spark, base))
+
+
+def growth_uplift_evaluation(spark: SparkSession, base: str, arm: str = "personalized_reco") -> DataFrame:
+    """Uplift at 30% and the approximate Qini area of one arm's predicted uplift against realised net revenue."""
+    pred = train_uplift(spark, base).select("user_id", "week", "arm", f"uplift_vs_control__{arm}")
+    realised = growth.net_revenue(_t(spark, base, "behavior_weekly")).select("user_id", "week", "arm", "net_revenue")
+    j = pred.join(realised, ["user_id", "week", "arm"], "left").withColumn("_treated", (F.col("arm") == arm).cast("int"))
+    j = j.where(F.col(f"uplift_vs_control__{arm}").isNotNull() & F.col("net_revenue").isNotNull())
+    up = metrics.uplift_at_k(j, f"uplift_vs_control__{arm}", "net_revenue", ["user_id", "week"], k=0.3)
+    qini = metrics.qini_approx(j, f"uplift_vs_control__{arm}", "_treated", "net_revenue", bins=10)
+    out = up.crossJoin(qini).select("n_rows", "uplift_at_k", "qini_area")
+    write_report(out, table_path(spark, "growth", "uplift_evaluation_report"))
+    return out
