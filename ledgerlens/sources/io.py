@@ -80,3 +80,41 @@ def save_and_reload(spark: SparkSession, df: DataFrame, *parts: str, fmt: str =
 
 
 __all__ = ["read_table", "coerce_types", "require_columns", "write_table", "write_report", "save_and_reload"]
+
+
+def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers below ``table_dir`` whose write completed (a ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def merge_by_key(spark: SparkSession, incoming: DataFrame, table_dir: str, keys: list[str]) -> DataFrame:
+    """Upsert ``incoming`` into a versioned Parquet table keyed by ``keys`` and return the new version.
+
+    Incoming rows replace stored rows with the same key and new keys are
+    added; repeated incoming keys keep one row. Each merge writes a complete
+    new version ``v=N`` next to the old ones and is committed by Spark's
+    ``_SUCCESS`` marker, so readers never see a half-written table and a
+    failed merge leaves the previous version current.
+    """
+    fresh = incoming.dropDuplicates(keys)
+    versions = _committed_versions(spark, table_dir)
+    if versions:
+        current = spark.read.parquet(f"{table_dir}/v={versions[-1]}")
+        merged = current.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
+        nxt = versions[-1] + 1
+    else:
+        merged, nxt = fresh, 1
+    path = f"{table_dir}/v={nxt}"
+    write_table(merged.select(*incoming.columns), path)
+    return spark.read.parquet(path)
