@@ -1,19 +1,67 @@
-"""Time-window helpers that keep one busy entity from landing in a single task.
+"""Window helpers that keep one busy entity from landing in a single task.
 
 A per-entity window partitioned by the entity alone sends all of a hot
-entity's rows to one task. These helpers cut each entity's timeline into
-fixed time blocks and copy the few rows a block needs from its predecessor
-into it as context, so that windows run per (entity, block) and a hot entity
-spreads over as many tasks as its history has blocks.
+entity's rows to one task. Two remedies are used:
+
+* Value blocks. Rows are cut into blocks of about equal size over the whole
+  table by quantiles of an ordering value (time, score). Running sums are
+  computed per (entity, block) and completed with the totals of the entity's
+  earlier blocks, a table of at most one row per (entity, block). A hot
+  entity then spreads over as many tasks as there are blocks.
+* Time blocks with context copies, for short look-backs: each row is also
+  copied into the next fixed time block when it lies within the look-back of
+  that block's start.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_blk"
 CONTEXT = "_ctx"
+# Target rows per value block; blocks are the unit of work of a hot key's running sums.
+ROWS_PER_BLOCK = 1_000_000
+
+
+def block_splits(df: DataFrame, value_col: str, rows_per_block: int | None = None, max_blocks: int = 65_536) -> list[float]:
+    """Ascending block boundaries of ``value_col``: about ``rows_per_block`` rows per block.
+
+    Boundaries are approximate quantiles (a mergeable sketch), so the cost is
+    one pass and the boundaries are a small list however large the table.
+    Returns an empty list when one block suffices.
+    """
+    n = df.count()
+    blocks = max(1, min(max_blocks, math.ceil(n / (rows_per_block or ROWS_PER_BLOCK))))
+    if blocks == 1:
+        return []
+    qs = [i / blocks for i in range(1, blocks)]
+    accuracy = max(10_000, 8 * blocks)
+    bounds = df.agg(F.percentile_approx(F.col(value_col).cast("double"), qs, accuracy).alias("b")).first()["b"]
+    return sorted({float(b) for b in bounds if b is not None})
+
+
+def assign_blocks(df: DataFrame, value_col: str, splits: list[float], out_col: str = BLOCK) -> DataFrame:
+    """Block number of ``value_col`` for the given boundaries: left-closed, non-decreasing in the value.
+
+    Uses MLlib's bucketizer (a binary search on the JVM); nulls go to block 0.
+    """
+    if not splits:
+        return df.withColumn(out_col, F.lit(0))
+    tmp = f"{out_col}_v"
+    staged = df.withColumn(tmp, F.coalesce(F.col(value_col).cast("double"), F.lit(float("-inf"))))
+    full = [float("-inf"), *splits, float("inf")]
+    out = Bucketizer(splits=full, inputCol=tmp, outputCol=f"{out_col}_d", handleInvalid="keep").transform(staged)
+    return out.withColumn(out_col, F.col(f"{out_col}_d").cast("int")).drop(tmp, f"{out_col}_d")
+
+
+def with_value_blocks(df: DataFrame, value_col: str, out_col: str = BLOCK, rows_per_block: int | None = None,
+                      max_blocks: int = 65_536) -> DataFrame:
+    """Tag rows with a block number that is non-decreasing in ``value_col`` (equal values share a block)."""
+    return assign_blocks(df, value_col, block_splits(df, value_col, rows_per_block, max_blocks), out_col)
 
 
 def with_time_blocks(df: DataFrame, micros_col: str, block_micros: int, lookback_micros: int) -> DataFrame:
@@ -41,56 +89,56 @@ def trailing_sums(
     tie_col: str,
     windows: dict[str, int],
     values: dict[str, Column],
-    block_micros: int | None = None,
+    rows_per_block: int | None = None,
 ) -> DataFrame:
     """Per ``key``, sums of ``values`` over each trailing window (t - W, t] ending at the current row.
 
     Rows at the same time t count only up to the current row in ``tie_col``
-    order, so a later tied row is not visible to an earlier one. Each sum is a
-    running total minus the running total up to t - W, which costs O(1) per
-    row whatever the window length. Output columns are ``{value}_{window}``.
+    order, so a later tied row is not visible to an earlier one. Each sum is
+    P(row) - Q(t - W): P is the key's running total up to the row in
+    (time, tie) order and Q(s) the key's total of rows at or before time s.
+    Both come from one running sum over (key, time block) partitions, where
+    each row also sends a probe at t - W into the block of that time; block
+    totals of earlier blocks complete both. No partition holds more than a
+    block of rows, whatever the share of a single key. Output columns are
+    ``{value}_{window}``; ``tie_col`` must be unique.
     """
-    longest = max(windows.values())
-    block = block_micros or 2 * longest
-    tagged = with_time_blocks(df, micros_col, block, longest)
-    part = [key, BLOCK]
-    running = Window.partitionBy(*part).orderBy(micros_col, tie_col).rowsBetween(Window.unboundedPreceding, 0)
-    sums = []
-    for vname, v in values.items():
-        total = F.sum(v).over(running)
-        for wname, w in windows.items():
-            before = Window.partitionBy(*part).orderBy(micros_col).rangeBetween(Window.unboundedPreceding, -w)
-            sums.append((total - F.coalesce(F.sum(v).over(before), F.lit(0))).alias(f"{vname}_{wname}"))
-    return tagged.select("*", *sums).where(F.col(CONTEXT) == 0).drop(BLOCK, CONTEXT)
-
-
-def blocked_running_sum(
-    df: DataFrame,
-    key: str,
-    micros_col: str,
-    order_cols: list[str],
-    value: str,
-    out_col: str,
-    block_micros: int,
-) -> DataFrame:
-    """Running sum of ``value`` per ``key`` in ``order_cols`` order, as a distributed prefix sum.
-
-    Sums per (key, block) are accumulated over blocks per key (a small table),
-    and each row adds its within-block running sum to the total of earlier
-    blocks. ``order_cols`` must start with the time column behind ``micros_col``.
-    """
-    blk = F.floor(F.col(micros_col) / F.lit(block_micros)).cast("long")
-    tagged = df.withColumn(BLOCK, blk)
-    within_w = Window.partitionBy(key, BLOCK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    within = tagged.withColumn("_within", F.sum(value).over(within_w))
-    totals = tagged.groupBy(key, BLOCK).agg(F.sum(value).alias("_blk_total"))
-    prior_w = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.select(key, BLOCK, F.coalesce(F.sum("_blk_total").over(prior_w), F.lit(0)).alias("_prior"))
-    return (
-        within.join(prior, [key, BLOCK], "inner")
-        .withColumn(out_col, F.col("_prior") + F.col("_within"))
-        .drop(BLOCK, "_within", "_prior")
-    )
+    names = list(values)
+    staged = df.select(key, micros_col, tie_col, *[values[n].alias(f"_v_{n}") for n in names])
+    types = {n: staged.schema[f"_v_{n}"].dataType for n in names}
+    splits = block_splits(staged, micros_col, rows_per_block)
+    zero = {n: F.lit(0).cast(types[n]) for n in names}
+    rows = staged.select(key, F.col(micros_col).alias("_t"), F.lit(0).alias("_kind"), tie_col,
+                         F.lit(None).cast("string").alias("_w"), *[F.col(f"_v_{n}") for n in names])
+    probes = [
+        staged.select(key, (F.col(micros_col) - F.lit(w)).alias("_t"), F.lit(1).alias("_kind"), tie_col,
+                      F.lit(wname).alias("_w"), *[zero[n].alias(f"_v_{n}") for n in names])
+        for wname, w in windows.items()
+    ]
+    union = rows
+    for p in probes:
+        union = union.unionByName(p)
+    union = assign_blocks(union, "_t", splits)
+    run_w = Window.partitionBy(key, BLOCK).orderBy("_t", "_kind", tie_col).rowsBetween(Window.unboundedPreceding, 0)
+    ran = union.select(key, BLOCK, "_kind", tie_col, "_w", *[F.sum(f"_v_{n}").over(run_w).alias(f"_r_{n}") for n in names])
+    if splits:
+        totals = union.groupBy(key, BLOCK).agg(*[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in names])
+        before = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        prior = totals.select(key, BLOCK, *[F.coalesce(F.sum(f"_s_{n}").over(before), zero[n]).alias(f"_p_{n}")
+                                            for n in names])
+        full = ran.join(prior, [key, BLOCK]).select(
+            tie_col, "_kind", "_w", *[(F.col(f"_p_{n}") + F.col(f"_r_{n}")).alias(f"_c_{n}") for n in names])
+    else:
+        # One block: there are no earlier blocks to add.
+        full = ran.select(tie_col, "_kind", "_w", *[F.col(f"_r_{n}").alias(f"_c_{n}") for n in names])
+    aggs = []
+    for n in names:
+        p = F.max(F.when(F.col("_kind") == 0, F.col(f"_c_{n}")))
+        for wname in windows:
+            q = F.max(F.when((F.col("_kind") == 1) & (F.col("_w") == wname), F.col(f"_c_{n}")))
+            aggs.append((p - q).alias(f"{n}_{wname}"))
+    sums = full.groupBy(tie_col).agg(*aggs)
+    return df.join(sums, tie_col)
 
 
 def prefix_sums(
@@ -119,20 +167,3 @@ def prefix_sums(
     out = within.join(prior, [*keys, block_col], "inner")
     out = out.select("*", *[(F.col(f"_p_{n}") + F.col(f"_w_{n}")).alias(n) for n in names])
     return out.drop(*[f"_{p}_{n}" for p in ("v", "w", "p") for n in names])
-
-
-def value_blocks(df: DataFrame, value_col: str, rows_per_block: int = 2_000_000, max_blocks: int = 256) -> Column:
-    """A block number that is non-decreasing in ``value_col``, from approximate quantile boundaries.
-
-    The number of blocks grows with the number of distinct values, so each
-    block of a global ordering fits one task; equal values share a block.
-    """
-    stats = df.agg(F.approx_count_distinct(value_col).alias("n")).first()
-    n = int(stats["n"] or 0)
-    blocks = max(1, min(max_blocks, -(-n // rows_per_block)))
-    if blocks == 1:
-        return F.lit(0)
-    qs = [i / blocks for i in range(1, blocks)]
-    bounds = df.agg(F.percentile_approx(value_col, qs, 10_000).alias("b")).first()["b"]
-    bounds = sorted(set(float(b) for b in bounds))
-    return sum((F.when(F.col(value_col) > F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))

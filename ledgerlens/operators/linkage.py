@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import MICROS_PER_HOUR, first_row, micros
 from ..session import checkpoint_root
-from ..functions.windows import BLOCK, CONTEXT, prefix_sums, value_blocks, with_time_blocks
+from ..functions.windows import BLOCK, CONTEXT, prefix_sums, with_time_blocks, with_value_blocks
 
 
 def top_shared_devices(links: DataFrame, n: int = 10, device: str = "device_id", user: str = "user_id") -> DataFrame:
@@ -128,7 +128,7 @@ def running_totals(df: DataFrame, key: str, order_cols: list[str], amount: str,
     """
     time_col = time_col or order_cols[0]
     staged = df.withColumn("_us", micros(time_col))
-    staged = staged.withColumn("_blk", value_blocks(staged, "_us"))
+    staged = with_value_blocks(staged, "_us")
     out = prefix_sums(staged, [key], "_blk", [F.col(c) for c in order_cols], {out_col: F.col(amount).cast("double")})
     return out.drop("_us", "_blk")
 

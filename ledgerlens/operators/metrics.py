@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import first_row, ratio
-from ..functions.windows import prefix_sums, value_blocks
+from ..functions.windows import prefix_sums, with_value_blocks
 
 EPS = 2.220446049250313e-16
 
@@ -65,10 +65,8 @@ def score_counts(df: DataFrame, label: str = "label", score: str = "score") -> D
     counts = df.groupBy(F.col(score).cast("double").alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
     counts = counts.cache()
-    neg_score = (-F.col("score")).alias("_neg_score")
-    staged = counts.withColumn("_neg_score", -F.col("score"))
-    block = value_blocks(staged, "_neg_score")
-    staged = staged.withColumn("_blk", block).withColumn("_key", F.lit(0))
+    staged = with_value_blocks(counts.withColumn("_neg_score", -F.col("score")), "_neg_score")
+    staged = staged.withColumn("_key", F.lit(0))
     return prefix_sums(staged, ["_key"], "_blk", [F.col("score").desc()], {"cum_pos": F.col("pos"), "cum_neg": F.col("neg")}).drop(
         "_key", "_blk", "_neg_score")
 
@@ -151,7 +149,7 @@ def ranked_lists(df: DataFrame, list_col: str, score: str, tie: str, rel: str) -
         list_col, F.col(rel).cast("double").alias("rel"), F.col(score).cast("double").alias("_s"),
         F.col(tie).alias("_tie"), (-F.col(score).cast("double")).alias("_neg"),
     )
-    staged = staged.withColumn("_blk", value_blocks(staged, "_neg"))
+    staged = with_value_blocks(staged, "_neg")
     out = prefix_sums(staged, [list_col], "_blk", [F.col("_s").desc(), F.col("_tie").asc()],
                       {"rank": F.lit(1).cast("long"), "hits": F.col("rel")})
     return out.drop("_neg", "_blk")
@@ -227,7 +225,7 @@ def qini_approx(df: DataFrame, uplift: str, treated: str, outcome: str, bins: in
     d = df.where(F.col(uplift).isNotNull() & F.col(outcome).isNotNull())
     # Average percent rank: count rows below and tied per distinct score.
     counts = d.groupBy(F.col(uplift).alias("_u")).agg(F.count(F.lit(1)).alias("_c")).withColumn("_neg", -F.col("_u"))
-    staged = counts.withColumn("_blk", value_blocks(counts, "_u")).withColumn("_key", F.lit(0))
+    staged = with_value_blocks(counts, "_u").withColumn("_key", F.lit(0))
     cum = prefix_sums(staged, ["_key"], "_blk", [F.col("_u").asc()], {"_cum": F.col("_c")})
     total = first_row(counts.agg(F.sum("_c").alias("t")))["t"] or 0
     if total == 0:

@@ -155,3 +155,24 @@ def test_top_k_partition_invariant(spark):
     a = linkage.top_k_per_key(df.repartition(1), "user_id", "amount", "txn_id").orderBy("user_id", "rank").collect()
     b = linkage.top_k_per_key(df.repartition(9), "user_id", "amount", "txn_id").orderBy("user_id", "rank").collect()
     assert a == b
+
+
+@pytest.fixture()
+def tiny_blocks(monkeypatch):
+    """Blocks of a few rows, so that every key, the busy one most, spans many blocks."""
+    from ledgerlens.functions import windows
+
+    monkeypatch.setattr(windows, "ROWS_PER_BLOCK", 16)
+
+
+def test_running_totals_many_blocks(spark, tiny_blocks):
+    test_running_totals_brute_force(spark, 21, 4)
+
+
+def test_rolling_features_many_blocks(spark, tiny_blocks):
+    test_rolling_features_brute_force(spark, 3)
+
+
+def test_curves_and_ranks_many_blocks(spark, tiny_blocks):
+    test_roc_auc_and_ap_brute_force(spark, 22)
+    test_ranking_metrics_brute_force(spark)
