@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import exact_percentile
+from ..functions.quantiles import exact_quantiles
 
 
 def filter_slice(
@@ -33,19 +33,21 @@ def filter_slice(
 def filter_domain(
     df: DataFrame, date_col: str, category_cols: dict[str, str], amount_col: str, lo_q: float = 0.01, hi_q: float = 0.99
 ) -> DataFrame:
-    """Row count, date span, sorted distinct categories and amount min, percentile bounds and max in one pass.
+    """Row count, date span, sorted distinct categories and amount min, percentile bounds and max.
 
-    Category columns are low-cardinality codes, so their distinct sets are small.
+    Category columns are low-cardinality codes, so their distinct sets are
+    small; the amount percentiles are exact and bounded in memory.
     """
     amt = F.col(amount_col).cast("double")
+    p_lo, p_hi = exact_quantiles(df, amount_col, [lo_q, hi_q])
     cats = [F.array_sort(F.collect_set(c)).alias(alias) for c, alias in category_cols.items()]
     return df.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min(date_col).alias("min_date"), F.max(date_col).alias("max_date"),
         *cats,
         F.min(amt).alias("amount_min"),
-        exact_percentile(amt, lo_q).alias("amount_p01"),
-        exact_percentile(amt, hi_q).alias("amount_p99"),
+        F.lit(p_lo).cast("double").alias("amount_p01"),
+        F.lit(p_hi).cast("double").alias("amount_p99"),
         F.max(amt).alias("amount_max"),
     )
 

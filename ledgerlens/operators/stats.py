@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import exact_percentile, first_row
+from ..functions.quantiles import exact_quantiles
 
 
 def sigma_peaks(daily: DataFrame, value_col: str, k: float = 3.0) -> DataFrame:
@@ -96,7 +97,8 @@ def histogram(df: DataFrame, value_col: str, bins: int = 50, group_col: str | No
 def describe(df: DataFrame, value_col: str, percentiles=(0.25, 0.5, 0.75)) -> DataFrame:
     """Count, mean, sample std, min, exact percentiles and max of the non-null values."""
     v = F.col(value_col).cast("double")
-    pcts = [exact_percentile(v, p).alias(f"p{int(round(p * 100)):02d}") for p in percentiles]
+    qs = exact_quantiles(df, value_col, list(percentiles))
+    pcts = [F.lit(q).cast("double").alias(f"p{int(round(p * 100)):02d}") for p, q in zip(percentiles, qs)]
     return df.where(v.isNotNull()).agg(
         F.count(v).alias("cnt"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
         *pcts, F.max(v).alias("max"),

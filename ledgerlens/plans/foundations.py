@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import exact_percentile, first_row, label01
+from ..functions.columns import label01
+from ..functions.quantiles import exact_quantiles
 from ..operators import activity, chargebacks, explore, stats
 from ..session import prepare
 from ..sources.tables import load
@@ -94,7 +95,7 @@ def amount_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 def clipped_amount_distribution(spark: SparkSession, base: str, q: float = 0.995) -> DataFrame:
     tx = _t(spark, base, "wallet_txns")
-    cap = first_row(tx.agg(exact_percentile("amount", q).alias("cap")))["cap"]
+    cap = exact_quantiles(tx, "amount", [q])[0]
     capped = tx.select(F.least(F.col("amount"), F.lit(cap)).alias("amount"), label01("is_fraud").alias("label"))
     hist = stats.histogram(capped, "amount", 50, group_col="label")
     return hist.select(F.col("grp_key").cast("int").alias("label"), "bin", "lo", "hi", "cnt",

@@ -176,3 +176,20 @@ def test_rolling_features_many_blocks(spark, tiny_blocks):
 def test_curves_and_ranks_many_blocks(spark, tiny_blocks):
     test_roc_auc_and_ap_brute_force(spark, 22)
     test_ranking_metrics_brute_force(spark)
+
+
+@pytest.mark.parametrize("force_brackets", [False, True])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, force_brackets):
+    import numpy as np
+
+    from ledgerlens.functions import quantiles
+
+    if force_brackets:
+        monkeypatch.setattr(quantiles, "DISTINCT_LIMIT", 10)
+        monkeypatch.setattr(quantiles, "BRACKET_ROWS", 40)
+    rnd = random.Random(31)
+    vals = [round(rnd.lognormvariate(3, 1.5), 2) for _ in range(3000)] + [7.0] * 200
+    df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "amount double").repartition(5)
+    qs = [0.0, 0.01, 0.25, 0.5, 0.995, 1.0]
+    got = quantiles.exact_quantiles(df, "amount", qs)
+    assert got == pytest.approx(list(np.percentile(vals, [q * 100 for q in qs])))
