@@ -133,16 +133,30 @@ def running_totals(df: DataFrame, key: str, order_cols: list[str], amount: str,
     return out.drop("_us", "_blk")
 
 
+def burst_block_micros(df: DataFrame, key: str, time_col: str, span_micros: int, target_rows: int = 500_000) -> int:
+    """Time-block length for windowed counts: an hour, shortened (never below the span) for very busy keys.
+
+    The busiest (key, hour) is found by a partial aggregation, and the block
+    is sized so that a block of the busiest key holds about ``target_rows``.
+    """
+    busiest = df.groupBy(key, F.date_trunc("hour", time_col).alias("_h")).count().agg(F.max("count")).first()[0] or 0
+    if busiest <= target_rows:
+        return MICROS_PER_HOUR
+    return max(span_micros, MICROS_PER_HOUR * target_rows // busiest)
+
+
 def bursty_users(df: DataFrame, key: str, time_col: str, k: int = 3, minutes: int = 5,
-                 block_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                 block_micros: int | None = None) -> DataFrame:
     """Keys with more than k rows in some closed window [t - minutes, t]; with the largest such count.
 
     The window count runs per (key, time block); each block also receives
     the few rows of the previous block within the window's reach, so a busy
-    key spreads over as many tasks as it has active blocks.
+    key spreads over as many tasks as it has active blocks. Blocks are an
+    hour unless a key is busy enough to need shorter ones.
     """
     span = minutes * 60 * 1_000_000
-    staged = with_time_blocks(df.select(key, micros(time_col).alias("_us")), "_us", block_micros, span)
+    block = block_micros or burst_block_micros(df, key, time_col, span)
+    staged = with_time_blocks(df.select(key, micros(time_col).alias("_us")), "_us", block, span)
     w = Window.partitionBy(key, BLOCK).orderBy("_us").rangeBetween(-span, 0)
     counted = staged.select(key, CONTEXT, F.count(F.lit(1)).over(w).alias("_n")).where(F.col(CONTEXT) == 0)
     return counted.groupBy(key).agg(F.max("_n").alias("max_in_window")).where(F.col("max_in_window") > k)

@@ -255,7 +255,7 @@ def _points(df: DataFrame, features: list[str], cluster: str) -> DataFrame:
     return df.select(F.col(cluster).alias("_k"), *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(features)])
 
 
-def cluster_quality(df: DataFrame, features: list[str], cluster: str, max_distinct: int = 200_000) -> DataFrame:
+def cluster_quality(df: DataFrame, features: list[str], cluster: str, max_distinct: int = 2_000_000) -> DataFrame:
     """Silhouette, Davies-Bouldin and Calinski-Harabasz with Euclidean distance.
 
     Davies-Bouldin and Calinski-Harabasz come from per-cluster sums. The

@@ -193,3 +193,15 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch, force_brackets):
     qs = [0.0, 0.01, 0.25, 0.5, 0.995, 1.0]
     got = quantiles.exact_quantiles(df, "amount", qs)
     assert got == pytest.approx(list(np.percentile(vals, [q * 100 for q in qs])))
+
+
+def test_bursty_users_short_blocks_brute_force(spark):
+    # Blocks as short as the window itself, as used for very busy keys.
+    data = _random_txns(41, n=300, minutes=120)
+    df = spark.createDataFrame(data, "txn_id long, user_id long, txn_ts timestamp, amount double")
+    got = {r["user_id"]: r["max_in_window"] for r in
+           linkage.bursty_users(df, "user_id", "txn_ts", k=3, block_micros=5 * 60 * 1_000_000).collect()}
+    best = defaultdict(int)
+    for _, u, t, _ in data:
+        best[u] = max(best[u], sum(1 for _, v, s, _ in data if v == u and t - dt.timedelta(minutes=5) <= s <= t))
+    assert got == {u: n for u, n in best.items() if n > 3}
