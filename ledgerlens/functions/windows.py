@@ -108,16 +108,12 @@ def trailing_sums(
     types = {n: staged.schema[f"_v_{n}"].dataType for n in names}
     splits = block_splits(staged, micros_col, rows_per_block)
     zero = {n: F.lit(0).cast(types[n]) for n in names}
-    rows = staged.select(key, F.col(micros_col).alias("_t"), F.lit(0).alias("_kind"), tie_col,
-                         F.lit(None).cast("string").alias("_w"), *[F.col(f"_v_{n}") for n in names])
-    probes = [
-        staged.select(key, (F.col(micros_col) - F.lit(w)).alias("_t"), F.lit(1).alias("_kind"), tie_col,
-                      F.lit(wname).alias("_w"), *[zero[n].alias(f"_v_{n}") for n in names])
-        for wname, w in windows.items()
-    ]
-    union = rows
-    for p in probes:
-        union = union.unionByName(p)
+    # Each row and its probes come out of one scan: an array of structs turned into rows.
+    entries = [F.struct(F.col(micros_col).alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_w"),
+                        *[F.col(f"_v_{n}").alias(f"_v_{n}") for n in names])]
+    entries += [F.struct((F.col(micros_col) - F.lit(w)).alias("_t"), F.lit(1).alias("_kind"), F.lit(wname).alias("_w"),
+                         *[zero[n].alias(f"_v_{n}") for n in names]) for wname, w in windows.items()]
+    union = staged.select(key, tie_col, F.inline(F.array(*entries)))
     union = assign_blocks(union, "_t", splits)
     run_w = Window.partitionBy(key, BLOCK).orderBy("_t", "_kind", tie_col).rowsBetween(Window.unboundedPreceding, 0)
     ran = union.select(key, BLOCK, "_kind", tie_col, "_w", *[F.sum(f"_v_{n}").over(run_w).alias(f"_r_{n}") for n in names])
