@@ -197,55 +197,134 @@ def map_at_k(df: DataFrame, list_col: str, score: str, tie: str, rel: str, k: in
     return per.agg(F.count(F.lit(1)).alias("n_lists"), F.coalesce(F.avg("apk"), F.lit(0.0)).alias("map_at_k"))
 
 
+BOUNDED_ROWS = 100_000
+
+
+def _first_rows_sum(rows: DataFrame, order_cols: list[str], descending: bool, value: str, r: int) -> float:
+    """Sum of ``value`` over the first r rows ordered by ``order_cols`` (all ascending or all descending).
+
+    A set of at most BOUNDED_ROWS rows is ordered with a limit; a larger one
+    is ranked by a distributed prefix count over blocks of its leading
+    column, so no task orders the whole set.
+    """
+    if r <= 0:
+        return 0.0
+    direction = (lambda c: F.col(c).desc()) if descending else (lambda c: F.col(c).asc())
+    if rows.limit(BOUNDED_ROWS + 1).count() <= BOUNDED_ROWS:
+        return rows.orderBy(*[direction(c) for c in order_cols]).limit(r).agg(F.sum(value)).first()[0] or 0.0
+    lead = F.col(order_cols[0]).cast("double")
+    staged = with_value_blocks(rows.withColumn("_lead", -lead if descending else lead), "_lead").withColumn("_key", F.lit(0))
+    ranked = prefix_sums(staged, ["_key"], "_blk", [direction(c) for c in order_cols], {"_rank": F.lit(1).cast("long")})
+    return ranked.where(F.col("_rank") <= r).agg(F.sum(value)).first()[0] or 0.0
+
+
+def _extreme_sum(d: DataFrame, per_value: DataFrame, uplift: str, outcome: str, order_ties: list[str], n: int,
+                 top: bool) -> float:
+    """Outcome sum of the first n rows ranked by uplift (descending for the top, ascending for the bottom).
+
+    Whole distinct uplift values are taken from a cumulative count over the
+    per-value table; only the boundary value's tied rows are ordered by the
+    tie columns (ascending at the top, descending at the bottom, so that the
+    bottom is the tail of the top-down ranking).
+    """
+    staged = per_value.withColumn("_o", -F.col("_u") if top else F.col("_u"))
+    staged = with_value_blocks(staged, "_o").withColumn("_key", F.lit(0))
+    cum = prefix_sums(staged, ["_key"], "_blk", [F.col("_o").asc()], {"_cum": F.col("_c"), "_cs": F.col("_s")})
+    b = cum.where(F.col("_cum") >= n).orderBy("_o").limit(1).first()
+    before_n, before_sum = b["_cum"] - b["_c"], b["_cs"] - b["_s"]
+    ties = d.where(F.col("_uv") == F.lit(b["_u"]))
+    return before_sum + _first_rows_sum(ties, order_ties, not top, "_y", n - before_n)
+
+
 def uplift_at_k(df: DataFrame, uplift: str, outcome: str, order_ties: list[str], k: float = 0.3) -> DataFrame:
     """Mean outcome of the top n minus the bottom n rows by uplift, n = max(1, floor(N k)); overall mean if N < 2n.
 
-    The two tails are found with ordered limits, so only 2n rows are ranked.
+    Rows are ranked by uplift descending, ties by ``order_ties`` ascending.
+    The tails are found from counts per distinct uplift value, so only the
+    rows tied at each tail's boundary value are ever ordered.
     """
-    d = df.where(F.col(uplift).isNotNull() & F.col(outcome).isNotNull())
-    stats = first_row(d.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(outcome).cast("double")).alias("m")))
+    d = df.where(F.col(uplift).isNotNull() & F.col(outcome).isNotNull()).select(
+        *order_ties, F.col(uplift).cast("double").alias("_uv"), F.col(outcome).cast("double").alias("_y"))
+    per_value = d.groupBy(F.col("_uv").alias("_u")).agg(F.count(F.lit(1)).alias("_c"), F.sum("_y").alias("_s")).cache()
+    stats = first_row(per_value.agg(F.sum("_c").alias("n"), F.sum("_s").alias("s")))
     big_n = int(stats.get("n") or 0)
     n = max(1, math.floor(big_n * k))
     spark = df.sparkSession
     if big_n < 2 * n:
-        return spark.createDataFrame([(big_n, n, stats.get("m"))], "n_rows bigint, n bigint, uplift_at_k double")
-    desc = [F.col(uplift).desc()] + [F.col(c).asc() for c in order_ties]
-    asc = [F.col(uplift).asc()] + [F.col(c).desc() for c in order_ties]
-    top = first_row(d.orderBy(*desc).limit(n).agg(F.avg(F.col(outcome).cast("double")).alias("m")))["m"]
-    bottom = first_row(d.orderBy(*asc).limit(n).agg(F.avg(F.col(outcome).cast("double")).alias("m")))["m"]
-    return spark.createDataFrame([(big_n, n, top - bottom)], "n_rows bigint, n bigint, uplift_at_k double")
+        mean = stats["s"] / big_n if big_n else None
+        per_value.unpersist()
+        return spark.createDataFrame([(big_n, n, mean)], "n_rows bigint, n bigint, uplift_at_k double")
+    if big_n <= BOUNDED_ROWS:
+        # A table of proven small size: the two tails are ordered limits.
+        desc = [F.col("_uv").desc()] + [F.col(c).asc() for c in order_ties]
+        asc = [F.col("_uv").asc()] + [F.col(c).desc() for c in order_ties]
+        top = d.orderBy(*desc).limit(n).agg(F.sum("_y")).first()[0]
+        bottom = d.orderBy(*asc).limit(n).agg(F.sum("_y")).first()[0]
+    else:
+        top = _extreme_sum(d, per_value, uplift, outcome, order_ties, n, top=True)
+        bottom = _extreme_sum(d, per_value, uplift, outcome, order_ties, n, top=False)
+    per_value.unpersist()
+    return spark.createDataFrame([(big_n, n, (top - bottom) / n)], "n_rows bigint, n bigint, uplift_at_k double")
+
+
+def _weighted_rank_values(cum: DataFrame, value: str, count: str, total: int, qs: list[float]) -> list[float]:
+    """Quantiles, with linear interpolation, of a value repeated ``count`` times per row of a cumulative table.
+
+    ``cum`` holds ``_cum``, the inclusive cumulative count in value order, so
+    the value at 0-based rank r is on the row with _cum - count <= r < _cum;
+    only the rows holding the needed ranks are read.
+    """
+    ranks = sorted({r for q in qs for r in (math.floor(q * (total - 1)), math.ceil(q * (total - 1)))})
+    hit = None
+    for r in ranks:
+        c = (F.col("_cum") - F.col(count) <= F.lit(r)) & (F.lit(r) < F.col("_cum"))
+        hit = c if hit is None else hit | c
+    found = cum.where(hit).select("_cum", count, value).collect()
+    at = {}
+    for r in ranks:
+        for row in found:
+            if row["_cum"] - row[count] <= r < row["_cum"]:
+                at[r] = row[value]
+    out = []
+    for q in qs:
+        pos = q * (total - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        out.append(at[lo] + (pos - lo) * (at[hi] - at[lo]))
+    return out
 
 
 def qini_approx(df: DataFrame, uplift: str, treated: str, outcome: str, bins: int = 10) -> DataFrame:
     """Approximate Qini area: per ascending uplift bucket, treated mean minus overall mean (0 if no treated), trapezoid area.
 
     Buckets come from exact percentile edges of the average percent rank of
-    the uplift score (ties share a rank); duplicate edges are dropped.
+    the uplift score (ties share a rank); duplicate edges are dropped. Ranks
+    and edges come from counts per distinct score with a distributed
+    cumulative sum.
     """
     d = df.where(F.col(uplift).isNotNull() & F.col(outcome).isNotNull())
-    # Average percent rank: count rows below and tied per distinct score.
-    counts = d.groupBy(F.col(uplift).alias("_u")).agg(F.count(F.lit(1)).alias("_c")).withColumn("_neg", -F.col("_u"))
+    counts = d.groupBy(F.col(uplift).alias("_u")).agg(F.count(F.lit(1)).alias("_c"))
     staged = with_value_blocks(counts, "_u").withColumn("_key", F.lit(0))
     cum = prefix_sums(staged, ["_key"], "_blk", [F.col("_u").asc()], {"_cum": F.col("_c")})
     total = first_row(counts.agg(F.sum("_c").alias("t")))["t"] or 0
     if total == 0:
         return df.sparkSession.createDataFrame([(0, 0.0)], "n_buckets int, qini_area double")
-    # pandas rank(pct=True, method='average'): (below + (c + 1) / 2) / N
-    cum = cum.select("_u", ((F.col("_cum") - F.col("_c") + (F.col("_c") + 1) / 2.0) / F.lit(float(total))).alias("_pr"))
-    ranked = d.join(cum, F.col(uplift) == F.col("_u"), "inner")
+    # Average percent rank of a tied group: (rows below + (group size + 1) / 2) / N.
+    cum = cum.select("_u", "_c", "_cum",
+                     ((F.col("_cum") - F.col("_c") + (F.col("_c") + 1) / 2.0) / F.lit(float(total))).alias("_pr")).cache()
     qs = [i / bins for i in range(bins + 1)]
-    edges = first_row(cum.join(counts, "_u").select(F.col("_pr"), F.col("_c")).agg(
-        F.percentile(F.col("_pr"), F.array(*[F.lit(q) for q in qs]), F.col("_c")).alias("e")))["e"]
-    edges = sorted(set(edges))
+    edges = sorted(set(_weighted_rank_values(cum, "_pr", "_c", int(total), qs)))
     if len(edges) < 2:
+        cum.unpersist()
         return df.sparkSession.createDataFrame([(0, 0.0)], "n_buckets int, qini_area double")
     inner = edges[1:-1]
     b = sum((F.when(F.col("_pr") > F.lit(e), 1).otherwise(0) for e in inner), F.lit(0))
     overall = first_row(d.agg(F.avg(F.col(outcome).cast("double")).alias("m")))["m"]
+    ranked = d.join(cum.select("_u", "_pr"), F.col(uplift) == F.col("_u"), "inner")
     per = ranked.groupBy(b.alias("bucket")).agg(
         F.avg(F.when(F.col(treated) == 1, F.col(outcome).cast("double"))).alias("_tm"),
         F.count(F.lit(1)).alias("_n"),
     ).orderBy("bucket").collect()
+    cum.unpersist()
     vals = [(r["_tm"] - overall) if r["_tm"] is not None else 0.0 for r in per]
     area = float(np.trapezoid(vals)) if len(vals) > 1 else 0.0
     return df.sparkSession.createDataFrame([(len(vals), area)], "n_buckets int, qini_area double")

@@ -205,3 +205,17 @@ def test_bursty_users_short_blocks_brute_force(spark):
     for _, u, t, _ in data:
         best[u] = max(best[u], sum(1 for _, v, s, _ in data if v == u and t - dt.timedelta(minutes=5) <= s <= t))
     assert got == {u: n for u, n in best.items() if n > 3}
+
+
+@pytest.mark.parametrize("bounded", [100_000, 5])
+def test_uplift_at_k_brute_force(spark, monkeypatch, bounded):
+    monkeypatch.setattr(metrics, "BOUNDED_ROWS", bounded)
+    rnd = random.Random(51)
+    data = [(u, w, float(rnd.choice([0, 0, 0, 1, 2, 5])), rnd.gauss(0, 1)) for u in range(40) for w in range(3)]
+    df = spark.createDataFrame(data, "user_id long, week int, up double, y double")
+    got = metrics.uplift_at_k(df, "up", "y", ["user_id", "week"], k=0.3).first()
+    order = sorted(data, key=lambda r: (-r[2], r[0], r[1]))
+    n = max(1, int(len(data) * 0.3))
+    want = sum(r[3] for r in order[:n]) / n - sum(r[3] for r in order[-n:]) / n
+    assert (got["n_rows"], got["n"]) == (len(data), n)
+    assert got["uplift_at_k"] == pytest.approx(want)
