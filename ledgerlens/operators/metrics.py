@@ -52,12 +52,10 @@ def classification_metrics(df: DataFrame, label: str = "label", pred: str = "pre
     macro = [sum((per[c][i] for c in classes), F.lit(0.0)) / k for i in range(3)]
     weighted = [_safe(sum((per[c][i] * F.col(f"sup{c}") for c in classes), F.lit(0.0)), F.col("n")) for i in range(3)]
     rows = {"binary": per[pos_label], "macro": macro, "weighted": weighted}
-    parts = [wide.select(F.lit(name).alias("average"), acc.alias("accuracy"), v[0].alias("precision"),
-                         v[1].alias("recall"), v[2].alias("f1")) for name, v in rows.items()]
-    out = parts[0]
-    for x in parts[1:]:
-        out = out.unionByName(x)
-    return out
+    # The three rows come from the one aggregate row, so the input is read once.
+    entries = [F.struct(F.lit(name).alias("average"), acc.alias("accuracy"), v[0].alias("precision"),
+                        v[1].alias("recall"), v[2].alias("f1")) for name, v in rows.items()]
+    return wide.select(F.inline(F.array(*entries)))
 
 
 def score_counts(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
@@ -76,6 +74,17 @@ def _totals(counts: DataFrame) -> tuple[int, int]:
     return int(t.get("p") or 0), int(t.get("n") or 0)
 
 
+def auc_and_average_precision(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """ROC-AUC and step-wise average precision from one pass of counts per distinct score."""
+    c = score_counts(df, label, score)
+    p, n = _totals(c)
+    below = F.lit(n) - F.col("cum_neg")
+    auc = (F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))) / F.lit(float(p) * n)) if p and n else F.lit(None)
+    ap = (F.sum(F.col("pos") * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))) / F.lit(float(p))) if p \
+        else F.lit(None)
+    return c.agg(auc.cast("double").alias("roc_auc"), ap.cast("double").alias("average_precision"))
+
+
 def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """P(positive scores above negative), ties one half; null if a class is empty."""
     c = score_counts(df, label, score)

@@ -69,10 +69,9 @@ def naive_baseline_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def _score_report(d: DataFrame, model: str = "naive") -> DataFrame:
     """ROC-AUC, average precision, and precision, recall, F1 and accuracy of ``pred`` for one model's scores."""
-    auc = metrics.roc_auc(d, "label", "score")
-    ap = metrics.average_precision(d, "label", "score")
+    curves = metrics.auc_and_average_precision(d, "label", "score")
     cls = metrics.classification_metrics(d, "label", "pred").where(F.col("average") == "binary")
-    return auc.crossJoin(ap).crossJoin(cls).select(
+    return curves.crossJoin(cls).select(
         F.lit(model).alias("model"), "roc_auc", "average_precision", "precision", "recall", "f1", "accuracy")
 
 
