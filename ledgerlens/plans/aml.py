@@ -59,6 +59,17 @@ def aml_top_rule_alerts(spark: SparkSession, base: str, k: int = 25) -> DataFram
     return top.select(F.col("rank").cast("int"), "tx_id", "client_id", "ts", "amount_usd", "channel", "rule_score")
 
 
+def aml_filtered_alert_queue(spark: SparkSession, base: str, k: int = 100, min_rule: float = 1.5,
+                             channels: tuple[str, ...] = ("swift", "wire"), directions: tuple[str, ...] = ("out",)
+                             ) -> DataFrame:
+    """The investigator's view: outgoing wire and SWIFT transactions scoring at least 1.5, top k by rule score."""
+    scored = aml.score_rules(_features(spark, base))
+    top = aml.alert_queue(scored, "rule_score", k=k, min_rule=min_rule, channels=list(channels),
+                          directions=list(directions))
+    return top.select(F.col("rank").cast("int"), "tx_id", "client_id", "ts", "amount_usd", "channel", "direction",
+                      "rule_score")
+
+
 def aml_client_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per-client activity profile for investigators."""
     return aml.client_profile(_features(spark, base))
@@ -156,3 +167,11 @@ SELECT client_id,
   COUNT(DISTINCT counterparty_country) AS n_countries
 FROM j GROUP BY client_id
 """
+
+AML_FILTERED_ALERT_QUEUE_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY s.rule_score DESC, s.tx_id) AS INT) AS rank,
+  s.tx_id, s.client_id, s.ts, s.amount_usd, s.channel, t.direction, s.rule_score
+FROM ({AML_SCORED_SQL}) s JOIN aml_txns t USING (tx_id)
+WHERE s.channel IN ('swift', 'wire') AND t.direction = 'out' AND s.rule_score >= 1.5
+ORDER BY s.rule_score DESC, s.tx_id LIMIT 100
+"""
