@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ..operators import growth, metrics, models
 from ..session import prepare, table_path
-from ..sources.io import save_and_reload, write_report, write_table
-from ..sources.tables import load
+from ..sources.io import input_fingerprint, mark_built, reuse_or_build, save_and_reload, write_report, write_table
+from ..sources.tables import load, table_location
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -157,12 +157,30 @@ def train_uplift(spark: SparkSession, base: str, min_rows: int = 20, seed: int =
     out = pred.select("user_id", "week", "arm", "net_revenue", "bonus_cost", *[f"yhat_{a}" for a in growth.ARMS],
                       *[f"uplift_vs_control__{a}" for a in growth.ARMS if a != "control"], "best_arm_naive")
     stored = save_and_reload(spark, out, "growth", "uplift_predictions")
+    mark_built(spark, table_path(spark, "growth", "uplift_predictions"), _inputs(spark, base, {"step": "uplift", "seed": seed}))
     data.unpersist()
     rep = spark.createDataFrame(report, "arm string, rows bigint, holdout_mae double, mean_baseline_mae double, status string")
     write_report(rep, table_path(spark, "growth", "uplift_training_report"))
     return stored
 
 
+def _inputs(spark: SparkSession, base: str, params: dict) -> str:
+    return input_fingerprint(spark, [table_location(base, t) for t in ("behavior_weekly", "growth_users")], params)
+
+
+def uplift_predictions(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """The stored uplift predictions when the panel and seed are unchanged since they were made, else a new fit."""
+    return reuse_or_build(spark, table_path(spark, "growth", "uplift_predictions"),
+                          _inputs(spark, base, {"step": "uplift", "seed": seed}), lambda: train_uplift(spark, base, seed=seed))
+
+
+def risk_scores(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """The stored risk scores when the panel and seed are unchanged since they were made, else a new fit."""
+    stored = reuse_or_build(spark, table_path(spark, "growth", "risk_scores"),
+                            _inputs(spark, base, {"step": "risk", "seed": seed}), lambda: train_risk(spark, base, seed=seed))
+    return stored.select("user_id", "week", "risk_supervised", "risk_anomaly_norm", "risk_blend", "label_risk_any")
+
+
 def growth_uplift_training(spark: SparkSession, base: str) -> DataFrame:
     pred = train_uplift(spark, base)
     return pred.select("user_id", "week", "arm", *[f"yhat_{a}" for a in growth.ARMS],
@@ -206,6 +224,7 @@ def train_risk(spark: SparkSession, base: str, seed: int = 42, weight_supervised
     out = scored.select("user_id", "week", "risk_supervised", "risk_anomaly_norm", "risk_blend", "label_risk_any",
                         "split")
     stored = save_and_reload(spark, out, "growth", "risk_scores")
+    mark_built(spark, table_path(spark, "growth", "risk_scores"), _inputs(spark, base, {"step": "risk", "seed": seed}))
     test = stored.where(F.col("split") == "test").select(
         F.col("label_risk_any").alias("label"), F.col("risk_supervised").alias("score"),
         (F.col("risk_supervised") > 0.5).cast("int").alias("pred"))
@@ -224,8 +243,8 @@ def optimize_policy(spark: SparkSession, base: str, pred: DataFrame | None = Non
                     lambda_risk: float = 2.0, max_avg_risk: float = 0.08, max_avg_bonus: float = 0.5,
                     max_moves: int | None = 1000) -> DataFrame:
     """Risk-adjusted arm choice per user-week, repaired to the risk and bonus guardrails; table and report written."""
-    pred = pred if pred is not None else train_uplift(spark, base)
-    risk = risk if risk is not None else train_risk(spark, base)
+    pred = pred if pred is not None else uplift_predictions(spark, base)
+    risk = risk if risk is not None else risk_scores(spark, base)
     util = growth.arm_utilities(pred, risk, lambda_risk=lambda_risk)
     util = save_and_reload(spark, util, "growth", "policy_utilities")
     counts = util.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("arm_initial") == "reco_small_bonus").alias("b"),
@@ -250,7 +269,7 @@ def risk_reward_frontier(spark: SparkSession, base: str) -> DataFrame:
 
 def growth_uplift_evaluation(spark: SparkSession, base: str, arm: str = "personalized_reco") -> DataFrame:
     """Uplift at 30% and the approximate Qini area of one arm's predicted uplift against realised net revenue."""
-    pred = train_uplift(spark, base).select("user_id", "week", "arm", f"uplift_vs_control__{arm}")
+    pred = uplift_predictions(spark, base).select("user_id", "week", "arm", f"uplift_vs_control__{arm}")
     realised = growth.net_revenue(_t(spark, base, "behavior_weekly")).select("user_id", "week", "arm", "net_revenue")
     j = pred.join(realised, ["user_id", "week", "arm"], "left").withColumn("_treated", (F.col("arm") == arm).cast("int"))
     j = j.where(F.col(f"uplift_vs_control__{arm}").isNotNull() & F.col("net_revenue").isNotNull())
