@@ -18,15 +18,21 @@ _TABLE_ROOT_CONF = "spark.ledgerlens.table.dir"
 
 
 def build_session(
-    app: str = "ledgerlens", master: str = "local[*]", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+    app: str = "ledgerlens", master: str | None = None, shuffle_partitions: int = 8, checkpoint_dir: str | None = None
 ) -> SparkSession:
-    """A session with the settings the library expects: UTC, adaptive execution, no UI."""
+    """A session with the settings the library expects: UTC, adaptive execution, no UI.
+
+    ``master`` is set only when given, so a cluster submission keeps its own;
+    size ``shuffle_partitions`` to the cluster (adaptive execution coalesces
+    small ones).
+    """
     builder = SparkSession.builder
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if master:
+        builder = builder.master(master)
     spark = (
-        builder.master(master)
-        .appName(app)
+        builder.appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
