@@ -263,6 +263,12 @@ def growth_policy_optimization(spark: SparkSession, base: str) -> DataFrame:
     return optimize_policy(spark, base).select("user_id", "week", "risk_blend", "arm_initial", "arm_choice", "moved")
 
 
+def growth_policy_report(spark: SparkSession, base: str) -> DataFrame:
+    """The one-row report of the policy run: final mean risk and bonus cost, moves, arm shares, guardrails, parameters."""
+    optimize_policy(spark, base)
+    return spark.read.json(table_path(spark, "growth", "policy_report"))
+
+
 def risk_reward_frontier(spark: SparkSession, base: str) -> DataFrame:
     return growth.risk_reward_frontier(optimize_policy(spark, base))
 

@@ -152,3 +152,13 @@ def test_frontier_mean_is_plain_mean(spark, growth_run):
     j = front.join(pred, ["user_id", "week"])
     mean = sum(F.col(f"yhat_{a}") for a in growth.ARMS) / 4.0
     assert j.where(F.abs(F.col("mean_yhat") - mean) > 1e-12).count() == 0
+
+
+def test_policy_report_query(spark, sf001, growth_run):
+    _, _, policy = growth_run
+    rows = policy.count()
+    rep = growth_jobs.growth_policy_report(spark, sf001).first()
+    assert rep["rows"] == rows
+    assert rep["risk_guardrail_ok"] == (rep["mean_risk"] <= 0.08)
+    assert rep["bonus_guardrail_ok"] == (rep["mean_bonus_cost"] <= 0.5)
+    assert sum(v for v in rep["arm_shares"].asDict().values() if v is not None) == pytest.approx(1.0)
