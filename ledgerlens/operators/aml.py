@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import MICROS_PER_DAY, bounded_broadcast, clip, flag, micros
 from ..functions.rules import Rule, apply_rules
 from ..functions.windows import trailing_sums
+from ..sources.io import stored
 
 ROLL_WINDOWS = {"1D": 1 * MICROS_PER_DAY, "7D": 7 * MICROS_PER_DAY, "30D": 30 * MICROS_PER_DAY}
 DEFAULT_COUNTERPARTY_RISK = 5
@@ -76,14 +77,14 @@ def amount_zscore(tx: DataFrame, lo: float = -5.0, hi: float = 10.0) -> DataFram
     """``amt_z`` against the client's whole history with population std (1 when 0), clipped to [lo, hi].
 
     Uses later rows too, so it is a batch feature, not a point-in-time one.
-    The per-client statistics are a partial aggregation joined back on the
-    client, which adaptive execution splits if one client is very busy.
+    The per-client statistics are stored before they are joined back, so that
+    adaptive execution can split a very busy client.
     """
     amt = F.col("amount_usd").cast("double")
     stats = tx.groupBy("client_id").agg(F.avg(amt).alias("_m"), F.stddev_pop(amt).alias("_s"))
     sd = F.when(F.col("_s") == 0, F.lit(1.0)).otherwise(F.col("_s"))
     return (
-        tx.join(stats, "client_id", "left")
+        tx.join(stored(stats), "client_id", "left")
         .withColumn("amt_z", clip((amt - F.col("_m")) / sd, lo, hi))
         .drop("_m", "_s")
     )

@@ -13,9 +13,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import MICROS_PER_HOUR, first_row, micros
+from ..functions.columns import first_row, micros
 from ..session import checkpoint_root
-from ..functions.windows import BLOCK, CONTEXT, prefix_sums, with_time_blocks, with_value_blocks
+from ..functions.windows import prefix_sums, trailing_sums, with_value_blocks
+from ..sources.io import stored
 
 
 def top_shared_devices(links: DataFrame, n: int = 10, device: str = "device_id", user: str = "user_id") -> DataFrame:
@@ -68,6 +69,7 @@ def _star_step(edges: DataFrame, large: bool) -> DataFrame:
         nbr = both.where(F.col("dst") < F.col("src"))
     low = nbr.groupBy("src").agg(F.min("dst").alias("_m")).select(
         "src", F.least(F.col("_m"), F.col("src")).alias("_m"))
+    low = stored(low)
     j = nbr.join(low, "src")
     if large:
         out = j.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
@@ -77,7 +79,13 @@ def _star_step(edges: DataFrame, large: bool) -> DataFrame:
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _edge_checksum(edges: DataFrame) -> tuple:
+    """Number of distinct edges and two sums of their hashes."""
+    half = [F.sum(F.xxhash64("src", "dst", F.lit(seed)).cast("decimal(20,0)")) for seed in (1, 2)]
+    return tuple(edges.agg(F.count(F.lit(1)), *half).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component label (smallest node id) of every node of an undirected graph given as (src, dst) long ids.
 
     Alternates large-star and small-star steps (Kiveris et al., "Connected
@@ -89,14 +97,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     cur = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _star_step(_star_step(cur, large=True), large=False).checkpoint()
-        changed = nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count()
-        cur = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    before, now = None, _edge_checksum(cur)
+    while now != before:  # both steps only ever lower labels, so the edges settle
+        cur = _star_step(_star_step(cur, large=True), large=False).checkpoint()
+        before, now = now, _edge_checksum(cur)
     # After convergence every non-root node has one edge to its root, the smallest node of its component.
     parent = cur.groupBy("src").agg(F.min("dst").alias("_p"))
     return nodes.join(parent, nodes["node"] == parent["src"], "left").select(
@@ -133,33 +137,17 @@ def running_totals(df: DataFrame, key: str, order_cols: list[str], amount: str,
     return out.drop("_us", "_blk")
 
 
-def burst_block_micros(df: DataFrame, key: str, time_col: str, span_micros: int, target_rows: int = 500_000) -> int:
-    """Time-block length for windowed counts: an hour, shortened (never below the span) for very busy keys.
-
-    The busiest (key, hour) is found by a partial aggregation, and the block
-    is sized so that a block of the busiest key holds about ``target_rows``.
-    """
-    busiest = df.groupBy(key, F.date_trunc("hour", time_col).alias("_h")).count().agg(F.max("count")).first()[0] or 0
-    if busiest <= target_rows:
-        return MICROS_PER_HOUR
-    return max(span_micros, MICROS_PER_HOUR * target_rows // busiest)
-
-
-def bursty_users(df: DataFrame, key: str, time_col: str, k: int = 3, minutes: int = 5,
-                 block_micros: int | None = None) -> DataFrame:
+def bursty_users(df: DataFrame, key: str, time_col: str, k: int = 3, minutes: int = 5) -> DataFrame:
     """Keys with more than k rows in some closed window [t - minutes, t]; with the largest such count.
 
-    The window count runs per (key, time block); each block also receives
-    the few rows of the previous block within the window's reach, so a busy
-    key spreads over as many tasks as it has active blocks. Blocks are an
-    hour unless a key is busy enough to need shorter ones.
+    Rows are first counted per key and instant. A window's count is then the
+    difference of two running counts, so the work is linear in the rows, also
+    for a key with very many rows in one window.
     """
-    span = minutes * 60 * 1_000_000
-    block = block_micros or burst_block_micros(df, key, time_col, span)
-    staged = with_time_blocks(df.select(key, micros(time_col).alias("_us")), "_us", block, span)
-    w = Window.partitionBy(key, BLOCK).orderBy("_us").rangeBetween(-span, 0)
-    counted = staged.select(key, CONTEXT, F.count(F.lit(1)).over(w).alias("_n")).where(F.col(CONTEXT) == 0)
-    return counted.groupBy(key).agg(F.max("_n").alias("max_in_window")).where(F.col("max_in_window") > k)
+    instants = stored(df.select(key, micros(time_col).alias("_us")).groupBy(key, "_us").agg(
+        F.count(F.lit(1)).alias("_n")).withColumn("_instant", F.monotonically_increasing_id()))
+    counted = trailing_sums(instants, key, "_us", "_instant", {"w": minutes * 60 * 1_000_000 + 1}, {"n": F.col("_n")})
+    return counted.groupBy(key).agg(F.max("n_w").alias("max_in_window")).where(F.col("max_in_window") > k)
 
 
 def top_k_per_key(df: DataFrame, key: str, score: str, tie: str, k: int = 2) -> DataFrame:

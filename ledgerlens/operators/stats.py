@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import exact_percentile, first_row
 from ..functions.quantiles import exact_quantiles
+from ..sources.io import stored
 
 
 def sigma_peaks(daily: DataFrame, value_col: str, k: float = 3.0) -> DataFrame:
@@ -119,10 +120,10 @@ def value_shares(df: DataFrame, value_col: str) -> DataFrame:
 def entity_sigma_outliers(df: DataFrame, key: str, value_col: str, k: float = 2.0) -> DataFrame:
     """Rows strictly above their entity's mean + k sample std; entities with one row or zero std are skipped.
 
-    The per-entity statistics are a partial aggregation joined back on the
-    key, so a very busy entity is not gathered into one task.
+    The per-entity statistics are stored before they are joined back, so that
+    adaptive execution can split a very busy entity.
     """
     v = F.col(value_col).cast("double")
     stats = df.groupBy(key).agg(F.avg(v).alias("user_mean"), F.stddev_samp(v).alias("user_std"), F.count(v).alias("_n"))
     stats = stats.where((F.col("_n") > 1) & (F.col("user_std") > 0)).drop("_n")
-    return df.join(stats, key, "inner").where(v > F.col("user_mean") + F.lit(k) * F.col("user_std"))
+    return df.join(stored(stats), key, "inner").where(v > F.col("user_mean") + F.lit(k) * F.col("user_std"))

@@ -156,8 +156,7 @@ def train_uplift(spark: SparkSession, base: str, min_rows: int = 20, seed: int =
     pred = growth.uplift_vs_control(pred.drop("features"))
     out = pred.select("user_id", "week", "arm", "net_revenue", "bonus_cost", *[f"yhat_{a}" for a in growth.ARMS],
                       *[f"uplift_vs_control__{a}" for a in growth.ARMS if a != "control"], "best_arm_naive")
-    stored = save_and_reload(spark, out, "growth", "uplift_predictions")
-    mark_built(spark, table_path(spark, "growth", "uplift_predictions"), _inputs(spark, base, {"step": "uplift", "seed": seed}))
+    stored = _keep(spark, out, "uplift_predictions", _inputs(spark, base, {"min_rows": min_rows, "seed": seed}))
     data.unpersist()
     rep = spark.createDataFrame(report, "arm string, rows bigint, holdout_mae double, mean_baseline_mae double, status string")
     write_report(rep, table_path(spark, "growth", "uplift_training_report"))
@@ -168,16 +167,26 @@ def _inputs(spark: SparkSession, base: str, params: dict) -> str:
     return input_fingerprint(spark, [table_location(base, t) for t in ("behavior_weekly", "growth_users")], params)
 
 
-def uplift_predictions(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    """The stored uplift predictions when the panel and seed are unchanged since they were made, else a new fit."""
-    return reuse_or_build(spark, table_path(spark, "growth", "uplift_predictions"),
-                          _inputs(spark, base, {"step": "uplift", "seed": seed}), lambda: train_uplift(spark, base, seed=seed))
+def _keep(spark: SparkSession, df: DataFrame, name: str, fingerprint: str) -> DataFrame:
+    """Store model output under the fingerprint of all that it depends on, so other inputs or settings never replace it."""
+    path = table_path(spark, "growth", name, fingerprint)
+    write_table(df, path)
+    mark_built(spark, path, fingerprint)
+    return spark.read.parquet(path)
 
 
-def risk_scores(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    """The stored risk scores when the panel and seed are unchanged since they were made, else a new fit."""
-    stored = reuse_or_build(spark, table_path(spark, "growth", "risk_scores"),
-                            _inputs(spark, base, {"step": "risk", "seed": seed}), lambda: train_risk(spark, base, seed=seed))
+def uplift_predictions(spark: SparkSession, base: str, min_rows: int = 20, seed: int = 42) -> DataFrame:
+    """The uplift predictions that the training job stored for this panel and these settings, else a new fit."""
+    fingerprint = _inputs(spark, base, {"min_rows": min_rows, "seed": seed})
+    return reuse_or_build(spark, table_path(spark, "growth", "uplift_predictions", fingerprint), fingerprint,
+                          lambda: train_uplift(spark, base, min_rows, seed))
+
+
+def risk_scores(spark: SparkSession, base: str, seed: int = 42, weight_supervised: float = 0.7) -> DataFrame:
+    """The risk scores that the training job stored for this panel and these settings, else a new fit."""
+    fingerprint = _inputs(spark, base, {"weight_supervised": weight_supervised, "seed": seed})
+    stored = reuse_or_build(spark, table_path(spark, "growth", "risk_scores", fingerprint), fingerprint,
+                            lambda: train_risk(spark, base, seed, weight_supervised))
     return stored.select("user_id", "week", "risk_supervised", "risk_anomaly_norm", "risk_blend", "label_risk_any")
 
 
@@ -223,8 +232,7 @@ def train_risk(spark: SparkSession, base: str, seed: int = 42, weight_supervised
         + F.lit(1 - weight_supervised) * F.col("risk_anomaly_norm"))
     out = scored.select("user_id", "week", "risk_supervised", "risk_anomaly_norm", "risk_blend", "label_risk_any",
                         "split")
-    stored = save_and_reload(spark, out, "growth", "risk_scores")
-    mark_built(spark, table_path(spark, "growth", "risk_scores"), _inputs(spark, base, {"step": "risk", "seed": seed}))
+    stored = _keep(spark, out, "risk_scores", _inputs(spark, base, {"weight_supervised": weight_supervised, "seed": seed}))
     test = stored.where(F.col("split") == "test").select(
         F.col("label_risk_any").alias("label"), F.col("risk_supervised").alias("score"),
         (F.col("risk_supervised") > 0.5).cast("int").alias("pred"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import label01, require_columns
-from ..session import prepare, table_path
+from ..session import fresh_path, prepare, table_path
 from ..sources.io import merge_by_key, write_table
 from ..sources.tables import SCHEMAS, load, table_location
 from ..streaming.operators import dedupe_by_key
@@ -25,15 +27,15 @@ def ingest_wallet_txns(spark: SparkSession, base: str) -> DataFrame:
     require_columns(spark.read.parquet(path), WALLET_REQUIRED)
     raw = load(spark, base, "wallet_txns")
     typed = raw.select(*[label01(c).alias(c) if c == "is_fraud" else c for c in raw.columns])
-    out = table_path(spark, "wallet", "txns_typed")
+    out = fresh_path(spark, "tables", "wallet", "txns_typed")
     write_table(typed, out)
     return spark.read.schema(SCHEMAS["wallet_txns"]).parquet(out)
 
 
 def upsert_kyc_events(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the KYC events into the table keyed by event id; a rerun leaves it unchanged."""
+    """Merge the KYC events into the table keyed by event id; a rerun leaves it unchanged. Each source folder has its own table."""
     prepare(spark)
-    return merge_by_key(spark, load(spark, base, "kyc_events"), table_path(spark, "wallet", "kyc_events"), ["event_id"])
+    return merge_by_key(spark, load(spark, base, "kyc_events"), table_path(spark, "wallet", "kyc_events", sha256(base.encode()).hexdigest()[:16]), ["event_id"])
 
 
 def ingest_login_stream(stream: DataFrame, table: str, checkpoint: str):

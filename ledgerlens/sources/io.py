@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import require_columns
-from ..session import table_path
+from ..session import fresh_path, table_path
 
 
 def read_table(
@@ -69,17 +71,29 @@ def write_report(df: DataFrame, path: str) -> str:
 
 
 def save_and_reload(spark: SparkSession, df: DataFrame, *parts: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` as a job table at its fixed location and return the table read back.
+    """Write ``df`` as a job table in a folder of its own below the job's location and return the table read back.
 
     Reading the written table back cuts the lineage, so later steps and
-    retries after a lost executor start from stored data.
+    retries after a lost executor start from stored data. Each run has its
+    own folder, so a later run never changes what an earlier one returned.
     """
-    path = table_path(spark, *parts)
+    path = table_path(spark, *parts, uuid.uuid4().hex)
     write_table(df, path, fmt=fmt)
     return spark.read.format(fmt).load(path)
 
 
-__all__ = ["read_table", "coerce_types", "require_columns", "write_table", "write_report", "save_and_reload"]
+def stored(df: DataFrame) -> DataFrame:
+    """Per-key statistics written once and read back, to be joined to the rows they describe.
+
+    Adaptive execution splits a busy key only if both sides of the join come
+    straight from a shuffle; statistics that are still being aggregated do not.
+    """
+    path = fresh_path(df.sparkSession, "statistics")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+__all__ = ["read_table", "coerce_types", "require_columns", "write_table", "write_report", "save_and_reload", "stored"]
 
 
 def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:

@@ -1,11 +1,12 @@
 """KYC screening and scorecard, and the daily KPI table, checked against plain-Python versions of their rules."""
 
+import datetime as dt
 import difflib
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import kyc
+from ledgerlens.operators import kyc, monitoring
 from ledgerlens.plans import kyc as kyc_jobs
 from ledgerlens.plans import monitoring as mon_jobs
 from ledgerlens.sources.tables import load
@@ -87,6 +88,24 @@ def test_daily_kpi_table_is_filled_and_flagged(spark, sf001):
     assert all(v == 0 for v in nulls)
 
 
-def test_narrative_sentences(spark, sf001):
-    for r in mon_jobs.kpi_anomaly_narrative(spark, sf001).collect():
-        assert r["sentence"].endswith(").") and "z-score about" in r["sentence"]
+def test_narrative_names_the_flagged_metric(spark):
+    """Ten level days and a jump on the last one, made up for the test."""
+    days = [(f"2025-01-{d:02d}", "failed_login_rate", 0.1 + 0.001 * (d % 3)) for d in range(1, 11)] + [("2025-01-11", "failed_login_rate", 0.9)]
+    long = spark.createDataFrame(days, "txn_date string, metric string, value double").withColumn("txn_date", F.to_date("txn_date"))
+    rows = monitoring.anomaly_narrative(long).collect()
+    assert [r["metric"] for r in rows] == ["failed_login_rate"]
+    assert rows[0]["sentence"].startswith("Share of logins that failed: 0.9") and "above the mean" in rows[0]["sentence"]
+
+
+def test_behavioural_view_of_hand_made_rows(spark):
+    """Made-up clients: one with recent foreign and cash activity, one without transactions."""
+    clients = spark.createDataFrame([(1, "FR"), (2, "DE")], "client_id long, residency_country string")
+    tx = spark.createDataFrame([
+        (1, "2025-10-20 10:00:00", "8500", "cash", "in", None), (1, "2025-10-21 10:00:00", "9999", "cash", "in", "FR"),
+        (1, "2025-09-01 10:00:00", "150000", "swift", "out", "IR"), (1, "2024-01-01 10:00:00", "5", "wire", "out", "IR"),
+    ], "client_id long, ts string, amount_usd string, channel string, direction string, counterparty_country string")
+    tx = tx.withColumn("ts", F.to_timestamp("ts")).withColumn("amount_usd", F.col("amount_usd").cast("decimal(18,2)"))
+    risk = spark.createDataFrame([("IR", 1), ("FR", 0)], "country string, is_high_risk int")
+    row, = kyc.behavioral_view(clients, tx, risk, dt.date(2025, 11, 1)).collect()
+    assert (row.client_id, row.tx_90d, row.hrc_hits_90d, row.swift_out_90d, row.cash_structuring_hits_30d, row.geo_diversity_180d) == (1, 3, 1, 1, 2, 2)
+    assert abs(row.intl_rate_90d - 1 / 3) < 1e-12 and abs(row.large_value_rate_180d - 1 / 3) < 1e-12

@@ -6,6 +6,8 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerlens.operators import aml, linkage, metrics
 
 T0 = dt.datetime(2025, 3, 1)
@@ -195,12 +197,11 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch, force_brackets):
     assert got == pytest.approx(list(np.percentile(vals, [q * 100 for q in qs])))
 
 
-def test_bursty_users_short_blocks_brute_force(spark):
-    # Blocks as short as the window itself, as used for very busy keys.
+def test_bursty_users_of_dense_rows_brute_force(spark):
     data = _random_txns(41, n=300, minutes=120)
     df = spark.createDataFrame(data, "txn_id long, user_id long, txn_ts timestamp, amount double")
     got = {r["user_id"]: r["max_in_window"] for r in
-           linkage.bursty_users(df, "user_id", "txn_ts", k=3, block_micros=5 * 60 * 1_000_000).collect()}
+           linkage.bursty_users(df, "user_id", "txn_ts", k=3).collect()}
     best = defaultdict(int)
     for _, u, t, _ in data:
         best[u] = max(best[u], sum(1 for _, v, s, _ in data if v == u and t - dt.timedelta(minutes=5) <= s <= t))
@@ -219,3 +220,31 @@ def test_uplift_at_k_brute_force(spark, monkeypatch, bounded):
     want = sum(r[3] for r in order[:n]) / n - sum(r[3] for r in order[-n:]) / n
     assert (got["n_rows"], got["n"]) == (len(data), n)
     assert got["uplift_at_k"] == pytest.approx(want)
+
+
+def test_stratified_split_is_exact_under_any_partitioning(spark):
+    from ledgerlens.operators.models import stratified_split
+
+    df = spark.range(5003).select(F.col("id").alias("txn_id"), (F.col("id") % 7 == 0).cast("int").alias("is_fraud"))
+    splits = [{r["txn_id"] for r in stratified_split(df.repartition(n), "txn_id", "is_fraud").where("split = 'test'").collect()} for n in (3, 16, 40)]
+    assert splits[0] == splits[1] == splits[2]
+    fraud = -(-5003 // 7)
+    assert len(splits[0]) == -(-fraud // 5) + -(-(5003 - fraud) // 5)
+
+
+def test_join_back_of_statistics_splits_a_busy_client(spark):
+    from ledgerlens.operators.aml import amount_zscore
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tx = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("client_id"), F.rand(1).alias("amount_usd"))
+        out = amount_zscore(tx)
+        out.collect()
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
