@@ -44,11 +44,11 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     places = staged(cut.where(_removable(F.col("chunk"))).select("id", "copy", "at", F.xxhash64("chunk").alias("hash")), "chunks")
     first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "copy", "at")).alias("first")
     twice = staged(places.groupBy("hash").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", "first"), "repeated")
-    # Byte comparison: of all chunks with one hash, the smallest and the largest text must be the same.
-    texts = cut.withColumn("hash", F.xxhash64("chunk")).join(twice.select("hash"), "hash", "left_semi")
-    same = staged(texts.groupBy("hash").agg((F.min("chunk") == F.max("chunk")).alias("same")).where("same").select("hash"), "compared")
-    later = places.join(twice, "hash").where(~F.struct("id", "copy", "at").eqNullSafe(F.struct("first.id", "first.copy", "first.at")))
-    return later.join(same, "hash", "left_semi").groupBy("id", "copy").agg(F.collect_set("at").alias("places"))
+    # Byte comparison: all chunks with one hash must be the same text. Copies merge before the shuffle, so a common chunk stays small.
+    texts = cut.where(_removable(F.col("chunk"))).select(F.xxhash64("chunk").alias("hash"), "chunk").distinct()
+    differing = staged(texts.groupBy("hash").count().where("count > 1").select("hash"), "differing")
+    later = places.join(twice.hint("merge"), "hash").where(~F.struct("id", "copy", "at").eqNullSafe(F.struct("first.id", "first.copy", "first.at")))
+    return later.join(differing, "hash", "left_anti").groupBy("id", "copy").agg(F.collect_set("at").alias("places"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,8 +58,9 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     of repeats becomes empty.
     """
     gone = staged(repeated_chunks(docs, id_col, text_col), "removals").select(F.col("id").alias("of"), F.col("copy").alias("of_copy"), "places")
+    # The removals grow with the documents, so they are never broadcast.
     rows = whole(docs, id=F.col(id_col), copy=F.xxhash64(text_or_empty(text_col))).join(
-        gone, F.col("id").eqNullSafe(F.col("of")) & (F.col("copy") == F.col("of_copy")), "left")
+        gone.hint("merge"), F.col("id").eqNullSafe(F.col("of")) & (F.col("copy") == F.col("of_copy")), "left")
     text = F.col(f"doc.`{text_col}`")
     left = F.array_join(F.filter(chunks(text), lambda x, k: ~F.array_contains("places", k)), "\n")
     return rows.select(*[(F.when(F.col("places").isNull(), text).otherwise(left) if c == text_col else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
