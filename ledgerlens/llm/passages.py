@@ -66,7 +66,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         hashed, f"id {kind}, copy long, hash long, first int, end int"), "runs")
     least = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "copy", "first")).alias("least")
     twice = staged(places.groupBy("hash").agg(least, F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", "least"), "repeated")
-    later = places.join(twice, "hash").where(~F.struct("id", "copy", "first").eqNullSafe(F.struct("least.id", "least.copy", "least.first")))
+    later = places.join(twice.hint("merge"), "hash").where(~F.struct("id", "copy", "first").eqNullSafe(F.struct("least.id", "least.copy", "least.first")))
     return later.groupBy("id", "copy").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
 
@@ -94,8 +94,9 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     gone = staged(repeated_runs(docs, id_col, text_col), "removals").select(F.col("id").alias("of"), F.col("copy").alias("of_copy"), "spans")
+    # The removals grow with the documents, so they are never broadcast.
     rows = whole(docs, id=F.col(id_col), copy=F.xxhash64(text_or_empty(text_col))).join(
-        gone, F.col("id").eqNullSafe(F.col("of")) & (F.col("copy") == F.col("of_copy")), "left")
+        gone.hint("merge"), F.col("id").eqNullSafe(F.col("of")) & (F.col("copy") == F.col("of_copy")), "left")
     rows = rows.select("doc", cut(F.col(f"doc.`{text_col}`"), "spans").alias("cut"))
     return rows.select(*[(F.col("cut.text") if c == text_col else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns],
                        F.col("cut.removed").alias("removed_sentences"))
