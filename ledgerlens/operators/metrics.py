@@ -326,10 +326,11 @@ def qini_approx(df: DataFrame, uplift: str, treated: str, outcome: str, bins: in
         cum.unpersist()
         return df.sparkSession.createDataFrame([(0, 0.0)], "n_buckets int, qini_area double")
     inner = edges[1:-1]
-    b = sum((F.when(F.col("_pr") > F.lit(e), 1).otherwise(0) for e in inner), F.lit(0))
+    # The rank rises with the score, so each edge is a lowest score of the bucket above it.
+    limits = first_row(cum.agg(*[F.min(F.when(F.col("_pr") > F.lit(e), F.col("_u"))).alias(f"b{i}") for i, e in enumerate(inner)])) if inner else {}
+    b = sum((F.when(F.col(uplift) >= F.lit(x), 1).otherwise(0) for x in limits.values() if x is not None), F.lit(0))
     overall = first_row(d.agg(F.avg(F.col(outcome).cast("double")).alias("m")))["m"]
-    ranked = d.join(cum.select("_u", "_pr"), F.col(uplift) == F.col("_u"), "inner")
-    per = ranked.groupBy(b.alias("bucket")).agg(
+    per = d.groupBy(b.alias("bucket")).agg(
         F.avg(F.when(F.col(treated) == 1, F.col(outcome).cast("double"))).alias("_tm"),
         F.count(F.lit(1)).alias("_n"),
     ).orderBy("bucket").collect()

@@ -172,7 +172,7 @@ def test_anomaly_flags_trailing_baseline(spark):
 def test_lag_features_stay_within_user(spark):
     weekly = spark.createDataFrame([(u, w, float(10 * u + w)) for u in (1, 2) for w in range(4)],
                                    "user_id long, week int, logins double")
-    out = growth.lag_roll_features(weekly, ["logins"])
+    out = weekly.select("*", *growth.history_columns(["logins"]))
     first = out.where((F.col("user_id") == 2) & (F.col("week") == 0)).first()
     assert first["logins_lag1"] is None and first["logins_rmean_2"] is None and first["logins_rsum_4"] is None
     w3 = out.where((F.col("user_id") == 2) & (F.col("week") == 3)).first()
