@@ -163,3 +163,17 @@ def prefix_sums(
     out = within.join(prior, [*keys, block_col], "inner")
     out = out.select("*", *[(F.col(f"_p_{n}") + F.col(f"_w_{n}")).alias(n) for n in names])
     return out.drop(*[f"_{p}_{n}" for p in ("v", "w", "p") for n in names])
+
+
+def running_state(changes: DataFrame, key: str, micros_col: str, values: list[str]) -> DataFrame:
+    """Per key and instant, the totals of all changes up to and including that instant.
+
+    A sliding window becomes a state: what enters it adds to the totals, and
+    the same amount is taken off again when it leaves. The work is linear in
+    the changes, however many of them one window holds. Values should be whole
+    numbers or decimals, so that nothing is left over when a window empties.
+    """
+    per_instant = changes.groupBy(key, micros_col).agg(*[F.sum(v).alias(f"_d_{v}") for v in values])
+    out = prefix_sums(with_value_blocks(per_instant, micros_col), [key], BLOCK, [F.col(micros_col)],
+                      {v: F.col(f"_d_{v}") for v in values})
+    return out.select(key, micros_col, *values)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import first_row, ratio
 from ..functions.windows import prefix_sums, with_value_blocks
+from ..sources.io import stored
 
 EPS = 2.220446049250313e-16
 
@@ -344,14 +345,14 @@ def _points(df: DataFrame, features: list[str], cluster: str) -> DataFrame:
     return df.select(F.col(cluster).alias("_k"), *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(features)])
 
 
-def cluster_quality(df: DataFrame, features: list[str], cluster: str, max_distinct: int = 2_000_000) -> DataFrame:
+def cluster_quality(df: DataFrame, features: list[str], cluster: str) -> DataFrame:
     """Silhouette, Davies-Bouldin and Calinski-Harabasz with Euclidean distance.
 
-    Davies-Bouldin and Calinski-Harabasz come from per-cluster sums. The
-    silhouette needs every pairwise distance; points are first compressed to
-    distinct (vector, cluster) rows with counts, that table is shipped to
-    every task (its size is checked), and each task scores its share of
-    distinct points in NumPy blocks, so no pair rows are materialised.
+    One row with n_points and n_clusters; the scores are null with fewer than
+    two clusters or as many clusters as points. Davies-Bouldin and
+    Calinski-Harabasz come from per-cluster sums. The silhouette needs every
+    pairwise distance: equal points are counted once with their number, and
+    tiles of points meet in pairs, each pair of tiles in one task.
     """
     dims = len(features)
     xs = [f"_x{i}" for i in range(dims)]
@@ -362,7 +363,7 @@ def cluster_quality(df: DataFrame, features: list[str], cluster: str, max_distin
     n = sum(r["_n"] for r in cent_rows)
     spark = df.sparkSession
     if k < 2 or n <= k:
-        return spark.createDataFrame([(None, None, None)], "silhouette double, davies_bouldin double, calinski_harabasz double")
+        return spark.createDataFrame([(n, k, None, None, None)], "n_points bigint, n_clusters bigint, silhouette double, davies_bouldin double, calinski_harabasz double")
     cmap = {r["_k"]: np.array([r[f"_c{i}"] for i in range(dims)]) for r in cent_rows}
     sizes = {r["_k"]: r["_n"] for r in cent_rows}
     cdf = spark.createDataFrame([(key, *map(float, v)) for key, v in cmap.items()],
@@ -387,48 +388,39 @@ def cluster_quality(df: DataFrame, features: list[str], cluster: str, max_distin
         db += worst
     db /= k
     ch = (bss / (k - 1)) / (wss / (n - k)) if wss > 0 else None
-    sil = _silhouette(pts, xs, keys, sizes, max_distinct)
-    return spark.createDataFrame([(sil, db, ch)], "silhouette double, davies_bouldin double, calinski_harabasz double")
-
-
-def _silhouette(pts: DataFrame, xs: list[str], keys: list, sizes: dict, max_distinct: int) -> float:
-    distinct = pts.groupBy("_k", *xs).agg(F.count(F.lit(1)).alias("_w"))
-    m = distinct.limit(max_distinct + 1).count()
-    if m > max_distinct:
-        raise ValueError(f"more than {max_distinct} distinct points; silhouette would need a sampled estimate")
-    rows = distinct.collect()
-    kidx = {key: i for i, key in enumerate(keys)}
-    table = np.array([[r[x] for x in xs] for r in rows], dtype=np.float64)
-    label = np.array([kidx[r["_k"]] for r in rows], dtype=np.int64)
-    weight = np.array([r["_w"] for r in rows], dtype=np.float64)
-    spark = pts.sparkSession
-    shared = spark.sparkContext.broadcast((table, label, weight, [sizes[k] for k in keys]))
-    schema = T.StructType([T.StructField("_sum", T.DoubleType()), T.StructField("_cnt", T.DoubleType())])
-    idx = spark.range(len(rows)).repartition(max(1, min(64, len(rows) // 500 + 1)))
-
-    def score(batches):
-        tab, lab, wt, csize = shared.value
-        csize = np.array(csize, dtype=np.float64)
-        k = len(csize)
-        onehot = np.zeros((len(lab), k))
-        onehot[np.arange(len(lab)), lab] = wt
-        for pdf in batches:
-            ids = pdf["id"].to_numpy()
-            total, cnt = 0.0, 0.0
-            for start in range(0, len(ids), 256):
-                blk = ids[start:start + 256]
-                d = np.sqrt(((tab[blk, None, :] - tab[None, :, :]) ** 2).sum(axis=2))
-                sums = d @ onehot
-                own = lab[blk]
-                own_n = csize[own]
-                a = np.where(own_n > 1, sums[np.arange(len(blk)), own] / np.maximum(own_n - 1, 1), 0.0)
-                other = sums / csize[None, :]
-                other[np.arange(len(blk)), own] = np.inf
-                b = other.min(axis=1)
-                sil = np.where(own_n > 1, (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0.0)
-                total += float((sil * wt[blk]).sum())
-                cnt += float(wt[blk].sum())
-            yield pd.DataFrame({"_sum": [total], "_cnt": [cnt]})
-
-    agg = idx.mapInPandas(score, schema).agg(F.sum("_sum").alias("s"), F.sum("_cnt").alias("c")).first()
-    return agg["s"] / agg["c"] if agg["c"] else None
+    sil = _silhouette(pts, xs, keys, sizes)
+    return spark.createDataFrame([(n, k, sil, db, ch)], "n_points bigint, n_clusters bigint, silhouette double, davies_bouldin double, calinski_harabasz double")
+
+
+#: Distinct points of a tile, on average; a task holds two tiles and the distances of a few points at a time.
+TILE = 2_000
+
+
+def _silhouette(pts: DataFrame, xs: list[str], keys: list, sizes: dict) -> float:
+    place = F.array_position(F.array(*map(F.lit, keys)), F.col("_k")).cast("int") - 1
+    distinct = stored(pts.groupBy(place.alias("_c"), *xs).agg(F.count(F.lit(1)).cast("double").alias("_w")).withColumn(
+        "_id", F.monotonically_increasing_id()))
+    tiles = math.ceil(distinct.count() / TILE)
+    tiled = distinct.withColumn("_tile", F.pmod(F.xxhash64("_id"), F.lit(tiles)))
+    every = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+    left, right = tiled.withColumn("_other", every), tiled.withColumnRenamed("_tile", "_other").withColumn("_tile", every)
+
+    def distances(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        """Sum of the distances of each point in ``a`` to the points in ``b``, by cluster."""
+        ours, theirs = a[xs].to_numpy(np.float64), b[xs].to_numpy(np.float64)
+        by_cluster = np.zeros((len(b), len(keys)))
+        by_cluster[np.arange(len(b)), b["_c"]] = b["_w"]
+        sums = [np.sqrt(((ours[k:k + 32, None] - theirs[None]) ** 2).sum(axis=2)) @ by_cluster for k in range(0, len(ours), 32)]
+        out = pd.DataFrame(np.concatenate(sums) if sums else np.zeros((0, len(keys))), columns=[f"_s{i}" for i in range(len(keys))])
+        return pd.concat([a[["_id", "_c", "_w"]].reset_index(drop=True), out], axis=1)
+
+    columns = [f"_s{i}" for i in range(len(keys))]
+    pairs = left.groupBy("_tile", "_other").cogroup(right.groupBy("_tile", "_other")).applyInPandas(
+        distances, "_id bigint, _c int, _w double, " + ", ".join(f"{c} double" for c in columns))
+    sums = pairs.groupBy("_id", "_c", "_w").agg(*[F.sum(c).alias(c) for c in columns])
+    n = F.array(*[F.lit(float(sizes[k])) for k in keys])
+    own_n = F.get(n, F.col("_c"))
+    means = F.transform(F.arrays_zip(F.array(*columns).alias("s"), n.alias("n")), lambda x, i: F.when(i != F.col("_c"), x["s"] / x["n"]))
+    near = sums.select("_w", own_n.alias("n"), F.try_divide(F.get(F.array(*columns), F.col("_c")), own_n - 1).alias("a"), F.array_min(means).alias("b"))
+    value = F.when(F.col("n") > 1, F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))).otherwise(0.0)
+    return near.agg(F.sum(value * F.col("_w")) / F.sum("_w")).first()[0]

@@ -5,10 +5,11 @@ from __future__ import annotations
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.columns import label01, require_columns
 from ..session import fresh_path, prepare, table_path
-from ..sources.io import merge_by_key, write_table
+from ..sources.io import merge_by_key, parse_txn_lines, write_table
 from ..sources.tables import SCHEMAS, load, table_location
 from ..streaming.operators import dedupe_by_key
 from ..streaming.sinks import append_to_table
@@ -32,6 +33,20 @@ def ingest_wallet_txns(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["wallet_txns"]).parquet(out)
 
 
+def load_txn_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Parse partner CSV lines into a typed table; lines without a readable transaction id go to a rejects table.
+
+    Both tables have a fixed place for each source folder, so a rerun replaces them.
+    """
+    prepare(spark)
+    source = sha256(base.encode()).hexdigest()[:16]
+    rows = parse_txn_lines(load(spark, base, "txn_lines"))
+    usable = F.col("transaction_id").isNotNull()
+    write_table(rows.where(~usable).select("line_id", "line"), table_path(spark, "partners", source, "rejects"))
+    typed = rows.where(usable).drop("line")
+    return spark.read.schema(typed.schema).parquet(write_table(typed, table_path(spark, "partners", source, "txns")))
+
+
 def upsert_kyc_events(spark: SparkSession, base: str) -> DataFrame:
     """Merge the KYC events into the table keyed by event id; a rerun leaves it unchanged. Each source folder has its own table."""
     prepare(spark)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,3 +177,31 @@ def reuse_or_build(spark: SparkSession, path: str, fingerprint: str, build) -> D
 def mark_built(spark: SparkSession, path: str, fingerprint: str) -> None:
     """Record that the table at ``path`` was built from inputs with ``fingerprint`` (call after it is written)."""
     spark.createDataFrame([(fingerprint,)], "value string").coalesce(1).write.mode("overwrite").text(path + "_fingerprint")
+
+
+TXN_FIELDS = ("transaction_id", "user_id", "timestamp", "amount", "payment_method", "is_fraud")
+
+
+def parse_txn_lines(lines: DataFrame) -> DataFrame:
+    """Typed transactions from raw CSV lines; ``line_id`` and ``line`` stay.
+
+    Blank lines and header lines are skipped. Missing, empty and unreadable
+    fields become null and fields after the sixth are ignored. Times without
+    an offset are UTC; the session must be in UTC.
+    """
+    options = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true", "mode": "PERMISSIVE"}
+    fields = F.from_csv("line", ", ".join(f"{c} string" for c in TXN_FIELDS), options)
+    rows = lines.where(F.regexp_replace("line", r"\s", "") != "").select("line_id", "line", fields.alias("f"))
+
+    def text(name: str) -> Column:
+        value = F.regexp_replace(F.col(f"f.{name}"), r"^\s+|\s+$", "")
+        return F.when(value != "", value)
+
+    def read(name: str, pattern: str, kind: str) -> Column:
+        return F.when(text(name).rlike(pattern), text(name).try_cast(kind))
+
+    when = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
+    return rows.where(F.coalesce(text("transaction_id") != "transaction_id", F.lit(True))).select(
+        "line_id", "line", read("transaction_id", r"^\d+$", "bigint").alias("transaction_id"), read("user_id", r"^\d+$", "bigint").alias("user_id"),
+        read("timestamp", when, "timestamp").alias("txn_ts"), read("amount", r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$", "double").alias("amount"),
+        text("payment_method").alias("payment_method"), F.coalesce((text("is_fraud") == "1").cast("int"), F.lit(0)).alias("is_fraud"))

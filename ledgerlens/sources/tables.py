@@ -65,6 +65,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("deposit_success_amt", D), ("withdrawal_amt", D), ("bonus_cost", D), ("loss_fraud", D),
         ("loss_bonus_abuse", D), ("impossible_travel_flag", I),
     ),
+    "account_events": _schema(
+        ("event_id", L), ("user_id", L), ("event_ts", TS), ("event_type", S), ("device_id", L), ("lat", D), ("lon", D),
+        ("amount", D),
+    ),
+    "txn_lines": _schema(("line_id", L), ("line", S)),
 }
 
 
