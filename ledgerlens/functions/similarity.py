@@ -6,8 +6,7 @@ parts left and right of it are matched the same way; no character is
 treated as junk. Python's ``difflib.SequenceMatcher`` with ``autojunk``
 off computes exactly this, so it serves as the per-pair helper.
 
-Screening scores every name against a bounded candidate list inside Arrow
-batches. Candidates are visited in order of an upper bound on the ratio
+Screening scores parts of the names against parts of the candidates. Candidates are visited in order of an upper bound on the ratio
 (from character counts), and the scan stops as soon as no remaining
 candidate can beat the best exact ratio found, so the result is exact.
 """
@@ -15,12 +14,12 @@ candidate can beat the best exact ratio found, so the result is exact.
 from __future__ import annotations
 
 import difflib
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 _BUCKETS = 128
 
@@ -42,9 +41,8 @@ def _histogram(text: str) -> np.ndarray:
 class CandidateIndex:
     """Candidate texts with lengths and bucketed character counts for fast upper bounds."""
 
-    def __init__(self, candidates: list[str], types: list[str]):
+    def __init__(self, candidates: list[str]):
         self.candidates = list(candidates)
-        self.types = list(types)
         self.lengths = np.array([len(c) for c in self.candidates], dtype=np.float64)
         self.hist = np.stack([_histogram(c) for c in self.candidates]) if self.candidates else np.zeros((0, _BUCKETS))
 
@@ -68,25 +66,27 @@ class CandidateIndex:
         return best_r, best_i
 
 
-def best_matches(names: DataFrame, name_col: str, candidates: list[str], types: list[str]) -> DataFrame:
-    """For each row of ``names``: ``name_similarity`` and ``best_type`` of its best candidate."""
-    spark = names.sparkSession
-    shared = spark.sparkContext.broadcast((list(candidates), list(types)))
-    schema = T.StructType([
-        T.StructField(name_col, T.StringType()),
-        T.StructField("name_similarity", T.DoubleType()),
-        T.StructField("best_type", T.StringType()),
-    ])
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cands, kinds = shared.value
-        index = CandidateIndex(cands, kinds)
-        for pdf in batches:
-            sims, best_types = [], []
-            for a in pdf[name_col]:
-                r, i = index.best(a)
-                sims.append(r)
-                best_types.append(index.types[i] if i is not None else None)
-            yield pd.DataFrame({name_col: pdf[name_col], "name_similarity": sims, "best_type": best_types})
-
-    return names.mapInPandas(score, schema)
+def best_matches(names: DataFrame, name_col: str, candidates: DataFrame, names_per_task: int = 100, block: int = 2_000) -> DataFrame:
+    """For each distinct name: ``name_similarity`` and ``best_type`` of its best candidate.
+
+    ``candidates`` has the columns candidate, type, name and slot; ties go to
+    the first by name and slot. Names and candidates are cut into parts, and
+    each pair of parts is scored in a task of its own, so neither side has a
+    size limit.
+    """
+    parts, blocks = (max(1, math.ceil(df.count() / size)) for df, size in ((names, names_per_task), (candidates, block)))
+    left = names.select(F.col(name_col).alias("a"), F.pmod(F.xxhash64(name_col), F.lit(parts)).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    right = candidates.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.pmod(F.xxhash64("name"), F.lit(blocks)).cast("int").alias("block"))
+
+    def score(todo: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
+        listed = listed.sort_values(["name", "slot"], ignore_index=True)
+        index = CandidateIndex(listed["candidate"].tolist())
+        found = [(a, *index.best(a)) for a in todo["a"]]
+        return pd.DataFrame([(a, r, listed["name"][i], listed["slot"][i], listed["type"][i]) for a, r, i in found if i is not None],
+                            columns=["a", "similarity", "name", "slot", "type"])
+
+    scored = left.groupBy("part", "block").cogroup(right.groupBy("part", "block")).applyInPandas(
+        score, "a string, similarity double, name string, slot int, type string")
+    best = F.min(F.struct((-F.col("similarity")).alias("away"), "name", "slot", "type"))
+    return scored.groupBy(F.col("a").alias(name_col)).agg(best.alias("best")).select(
+        name_col, (-F.col("best.away")).alias("name_similarity"), F.col("best.type").alias("best_type"))

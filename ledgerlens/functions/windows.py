@@ -27,7 +27,7 @@ CONTEXT = "_ctx"
 ROWS_PER_BLOCK = 1_000_000
 
 
-def block_splits(df: DataFrame, value_col: str, rows_per_block: int | None = None, max_blocks: int = 65_536) -> list[float]:
+def block_splits(df: DataFrame, value_col: str, rows_per_block: int | None = None) -> list[float]:
     """Ascending block boundaries of ``value_col``: about ``rows_per_block`` rows per block.
 
     Boundaries are approximate quantiles (a mergeable sketch), so the cost is
@@ -35,7 +35,7 @@ def block_splits(df: DataFrame, value_col: str, rows_per_block: int | None = Non
     Returns an empty list when one block suffices.
     """
     n = df.count()
-    blocks = max(1, min(max_blocks, math.ceil(n / (rows_per_block or ROWS_PER_BLOCK))))
+    blocks = max(1, math.ceil(n / (rows_per_block or ROWS_PER_BLOCK)))
     if blocks == 1:
         return []
     qs = [i / blocks for i in range(1, blocks)]
@@ -58,10 +58,9 @@ def assign_blocks(df: DataFrame, value_col: str, splits: list[float], out_col: s
     return out.withColumn(out_col, F.col(f"{out_col}_d").cast("int")).drop(tmp, f"{out_col}_d")
 
 
-def with_value_blocks(df: DataFrame, value_col: str, out_col: str = BLOCK, rows_per_block: int | None = None,
-                      max_blocks: int = 65_536) -> DataFrame:
+def with_value_blocks(df: DataFrame, value_col: str, out_col: str = BLOCK, rows_per_block: int | None = None) -> DataFrame:
     """Tag rows with a block number that is non-decreasing in ``value_col`` (equal values share a block)."""
-    return assign_blocks(df, value_col, block_splits(df, value_col, rows_per_block, max_blocks), out_col)
+    return assign_blocks(df, value_col, block_splits(df, value_col, rows_per_block), out_col)
 
 
 def with_time_blocks(df: DataFrame, micros_col: str, block_micros: int, lookback_micros: int) -> DataFrame:

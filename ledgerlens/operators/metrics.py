@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import first_row, ratio
+from ..functions.quantiles import running_counts, values_at
 from ..functions.windows import prefix_sums, with_value_blocks
 from ..sources.io import stored
 
@@ -207,21 +208,15 @@ def map_at_k(df: DataFrame, list_col: str, score: str, tie: str, rel: str, k: in
     return per.agg(F.count(F.lit(1)).alias("n_lists"), F.coalesce(F.avg("apk"), F.lit(0.0)).alias("map_at_k"))
 
 
-BOUNDED_ROWS = 100_000
-
-
 def _first_rows_sum(rows: DataFrame, order_cols: list[str], descending: bool, value: str, r: int) -> float:
     """Sum of ``value`` over the first r rows ordered by ``order_cols`` (all ascending or all descending).
 
-    A set of at most BOUNDED_ROWS rows is ordered with a limit; a larger one
-    is ranked by a distributed prefix count over blocks of its leading
+    Rows are ranked by a distributed prefix count over blocks of the leading
     column, so no task orders the whole set.
     """
     if r <= 0:
         return 0.0
     direction = (lambda c: F.col(c).desc()) if descending else (lambda c: F.col(c).asc())
-    if rows.limit(BOUNDED_ROWS + 1).count() <= BOUNDED_ROWS:
-        return rows.orderBy(*[direction(c) for c in order_cols]).limit(r).agg(F.sum(value)).first()[0] or 0.0
     lead = F.col(order_cols[0]).cast("double")
     staged = with_value_blocks(rows.withColumn("_lead", -lead if descending else lead), "_lead").withColumn("_key", F.lit(0))
     ranked = prefix_sums(staged, ["_key"], "_blk", [direction(c) for c in order_cols], {"_rank": F.lit(1).cast("long")})
@@ -264,45 +259,12 @@ def uplift_at_k(df: DataFrame, uplift: str, outcome: str, order_ties: list[str],
         mean = stats["s"] / big_n if big_n else None
         per_value.unpersist()
         return spark.createDataFrame([(big_n, n, mean)], "n_rows bigint, n bigint, uplift_at_k double")
-    if big_n <= BOUNDED_ROWS:
-        # A table of proven small size: the two tails are ordered limits.
-        desc = [F.col("_uv").desc()] + [F.col(c).asc() for c in order_ties]
-        asc = [F.col("_uv").asc()] + [F.col(c).desc() for c in order_ties]
-        top = d.orderBy(*desc).limit(n).agg(F.sum("_y")).first()[0]
-        bottom = d.orderBy(*asc).limit(n).agg(F.sum("_y")).first()[0]
-    else:
-        top = _extreme_sum(d, per_value, uplift, outcome, order_ties, n, top=True)
-        bottom = _extreme_sum(d, per_value, uplift, outcome, order_ties, n, top=False)
+    top = _extreme_sum(d, per_value, uplift, outcome, order_ties, n, top=True)
+    bottom = _extreme_sum(d, per_value, uplift, outcome, order_ties, n, top=False)
     per_value.unpersist()
     return spark.createDataFrame([(big_n, n, (top - bottom) / n)], "n_rows bigint, n bigint, uplift_at_k double")
 
 
-def _weighted_rank_values(cum: DataFrame, value: str, count: str, total: int, qs: list[float]) -> list[float]:
-    """Quantiles, with linear interpolation, of a value repeated ``count`` times per row of a cumulative table.
-
-    ``cum`` holds ``_cum``, the inclusive cumulative count in value order, so
-    the value at 0-based rank r is on the row with _cum - count <= r < _cum;
-    only the rows holding the needed ranks are read.
-    """
-    ranks = sorted({r for q in qs for r in (math.floor(q * (total - 1)), math.ceil(q * (total - 1)))})
-    hit = None
-    for r in ranks:
-        c = (F.col("_cum") - F.col(count) <= F.lit(r)) & (F.lit(r) < F.col("_cum"))
-        hit = c if hit is None else hit | c
-    found = cum.where(hit).select("_cum", count, value).collect()
-    at = {}
-    for r in ranks:
-        for row in found:
-            if row["_cum"] - row[count] <= r < row["_cum"]:
-                at[r] = row[value]
-    out = []
-    for q in qs:
-        pos = q * (total - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        out.append(at[lo] + (pos - lo) * (at[hi] - at[lo]))
-    return out
-
-
 def qini_approx(df: DataFrame, uplift: str, treated: str, outcome: str, bins: int = 10) -> DataFrame:
     """Approximate Qini area: per ascending uplift bucket, treated mean minus overall mean (0 if no treated), trapezoid area.
 
@@ -312,23 +274,19 @@ def qini_approx(df: DataFrame, uplift: str, treated: str, outcome: str, bins: in
     cumulative sum.
     """
     d = df.where(F.col(uplift).isNotNull() & F.col(outcome).isNotNull())
-    counts = d.groupBy(F.col(uplift).alias("_u")).agg(F.count(F.lit(1)).alias("_c"))
-    staged = with_value_blocks(counts, "_u").withColumn("_key", F.lit(0))
-    cum = prefix_sums(staged, ["_key"], "_blk", [F.col("_u").asc()], {"_cum": F.col("_c")})
-    total = first_row(counts.agg(F.sum("_c").alias("t")))["t"] or 0
+    total = d.count()
     if total == 0:
         return df.sparkSession.createDataFrame([(0, 0.0)], "n_buckets int, qini_area double")
     # Average percent rank of a tied group: (rows below + (group size + 1) / 2) / N.
-    cum = cum.select("_u", "_c", "_cum",
-                     ((F.col("_cum") - F.col("_c") + (F.col("_c") + 1) / 2.0) / F.lit(float(total))).alias("_pr")).cache()
+    cum = running_counts(d, uplift).withColumn("_pr", (F.col("upto") - F.col("n") + (F.col("n") + 1) / 2.0) / F.lit(float(total))).cache()
     qs = [i / bins for i in range(bins + 1)]
-    edges = sorted(set(_weighted_rank_values(cum, "_pr", "_c", int(total), qs)))
+    edges = sorted(set(values_at(cum, "_pr", total, qs)))
     if len(edges) < 2:
         cum.unpersist()
         return df.sparkSession.createDataFrame([(0, 0.0)], "n_buckets int, qini_area double")
     inner = edges[1:-1]
     # The rank rises with the score, so each edge is a lowest score of the bucket above it.
-    limits = first_row(cum.agg(*[F.min(F.when(F.col("_pr") > F.lit(e), F.col("_u"))).alias(f"b{i}") for i, e in enumerate(inner)])) if inner else {}
+    limits = first_row(cum.agg(*[F.min(F.when(F.col("_pr") > F.lit(e), F.col("value"))).alias(f"b{i}") for i, e in enumerate(inner)])) if inner else {}
     b = sum((F.when(F.col(uplift) >= F.lit(x), 1).otherwise(0) for x in limits.values() if x is not None), F.lit(0))
     overall = first_row(d.agg(F.avg(F.col(outcome).cast("double")).alias("m")))["m"]
     per = d.groupBy(b.alias("bucket")).agg(

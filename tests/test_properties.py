@@ -180,15 +180,14 @@ def test_curves_and_ranks_many_blocks(spark, tiny_blocks):
     test_ranking_metrics_brute_force(spark)
 
 
-@pytest.mark.parametrize("force_brackets", [False, True])
-def test_exact_quantiles_match_numpy(spark, monkeypatch, force_brackets):
+@pytest.mark.parametrize("many_blocks", [False, True])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, many_blocks):
     import numpy as np
 
     from ledgerlens.functions import quantiles
 
-    if force_brackets:
-        monkeypatch.setattr(quantiles, "DISTINCT_LIMIT", 10)
-        monkeypatch.setattr(quantiles, "BRACKET_ROWS", 40)
+    if many_blocks:
+        monkeypatch.setattr("ledgerlens.functions.windows.ROWS_PER_BLOCK", 40)
     rnd = random.Random(31)
     vals = [round(rnd.lognormvariate(3, 1.5), 2) for _ in range(3000)] + [7.0] * 200
     df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "amount double").repartition(5)
@@ -208,9 +207,9 @@ def test_bursty_users_of_dense_rows_brute_force(spark):
     assert got == {u: n for u, n in best.items() if n > 3}
 
 
-@pytest.mark.parametrize("bounded", [100_000, 5])
-def test_uplift_at_k_brute_force(spark, monkeypatch, bounded):
-    monkeypatch.setattr(metrics, "BOUNDED_ROWS", bounded)
+@pytest.mark.parametrize("rows_per_block", [100_000, 5])
+def test_uplift_at_k_brute_force(spark, monkeypatch, rows_per_block):
+    monkeypatch.setattr("ledgerlens.functions.windows.ROWS_PER_BLOCK", rows_per_block)
     rnd = random.Random(51)
     data = [(u, w, float(rnd.choice([0, 0, 0, 1, 2, 5])), rnd.gauss(0, 1)) for u in range(40) for w in range(3)]
     df = spark.createDataFrame(data, "user_id long, week int, up double, y double")
