@@ -12,7 +12,7 @@ from the counts of each part's values. Every candidate is then verified on all
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -39,7 +39,7 @@ def fingerprint(text: str | None, words: int) -> int:
     ends = list(accumulate(len(t) + 1 for t in tokens))
     spans = zip([0, *ends], ends[min(words, len(tokens)) - 1:], strict=False)
     ones, n = np.zeros(BITS, np.int64), 0
-    while len(part := np.fromiter((xxhash.xxh64_intdigest(joined[a:b - 1], SEED) for (a, b), _ in zip(spans, range(1 << 16), strict=False)), "<u8")):
+    while len(part := np.fromiter((xxhash.xxh64_intdigest(joined[a:b - 1], SEED) for a, b in islice(spans, 1 << 16)), "<u8")):
         ones += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
         n += len(part)
     return int(np.packbits(2 * ones > n, bitorder="little").view("<i8")[0])
