@@ -187,6 +187,18 @@ def near_links(prints: DataFrame, distance: int, parts: int = PARTS) -> DataFram
     return rows.groupBy("alone", "low", "high").applyInArrow(verify, "src long, dst long")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows (id, fp, copy), the group ``label`` of each fp, and each group's ``first`` row: smallest id, rows without an id last."""
+    rows = staged(with_fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", words, "fp").select(
+        "id", "fp", F.xxhash64("text").alias("copy")), "fingerprints")
+    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "copy")).alias("first")
+    prints = staged(rows.groupBy("fp").agg(first), "distinct-fingerprints")
+    links = staged(near_links(prints, distance).distinct(), "links")
+    labels = connected_components(links).withColumnsRenamed({"node": "fp"})
+    named = staged(prints.join(labels, "fp", "left").select("fp", "first", F.coalesce("label", "fp").alias("label")), "labels")
+    return rows, named.select("fp", "label"), staged(named.groupBy("label").agg(F.min("first").alias("first")), "components")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, distance: int = 4) -> DataFrame:
     """One row per document: id, fingerprint (16 hex digits), component_id and ``copy``, a hash of the text.
 
@@ -195,14 +207,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blank texts share the fingerprint zero. Rows that repeat an id are
     separate members of their components.
     """
-    rows = staged(with_fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", words, "fp").select(
-        "id", "fp", F.xxhash64("text").alias("copy")), "fingerprints")
-    prints = staged(rows.groupBy("fp").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    links = staged(near_links(prints, distance).distinct(), "links")
-    labels = connected_components(links).withColumnsRenamed({"node": "fp"})
-    named = staged(prints.join(labels, "fp", "left").select("fp", "first", F.coalesce("label", "fp").alias("label")), "labels")
-    smallest = staged(named.groupBy("label").agg(F.min("first").alias("component_id")), "components")
-    found = staged(named.join(smallest, "label").select("fp", "component_id"), "found")
+    rows, labels, groups = _grouped(docs, id_col, text_col, words, distance)
+    found = staged(labels.join(groups, "label").select("fp", F.col("first.id").alias("component_id")), "found")
     return rows.join(found, "fp").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "copy")
 
 
@@ -210,10 +216,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one document of each near-duplicate group: the one with the smallest id; all columns stay.
 
     Among rows that share this id, the one with the smallest text hash stays.
+    Unlike documents are separate groups, also where they repeat an id or have none.
     """
-    found = near_duplicates(docs, id_col, text_col, words, distance)
-    kept = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("copy").alias("copy"))
-    kept = staged(kept.select(F.col("component_id").alias("kept_id"), F.col("copy").alias("kept_copy")), "kept")
+    _, _, groups = _grouped(docs, id_col, text_col, words, distance)
+    kept = groups.select(F.col("first.id").alias("kept_id"), F.col("first.copy").alias("kept_copy"))
     rows = whole(docs, id=F.col(id_col), copy=F.xxhash64(text_col)).join(
         kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("copy") == F.col("kept_copy")), "left_semi")
     return rows.withColumn("place", F.row_number().over(Window.partitionBy("id", "copy").orderBy("id"))).where("place = 1").select("doc.*")
