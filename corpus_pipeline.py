@@ -28,7 +28,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixing.mixed(docs, mixing.tempered_parts(docs.select("source", F.length("text").alias("size"))))
+    return mixing.mixed(docs, *mixing.tempered_parts(docs.select("source", F.length("text").alias("size"))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

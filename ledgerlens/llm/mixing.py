@@ -18,7 +18,7 @@ from math import gcd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import whole
+from .common import staged, whole
 
 #: Characters per block; hash buckets whose lengths are summed before documents are placed.
 BLOCK_CHARS, BUCKETS = 1 << 16, 4096
@@ -52,37 +52,65 @@ def schedule(parts: dict[int, int], blocks: dict[int, int]) -> list[tuple[int, i
 
 
 def tempered_parts(docs: DataFrame, source_col: str = "source", size_col: str = "size", exponent: float = 0.5,
-                   total: int = 1000, most: int = 64) -> dict[str, int]:
-    """Target parts per source in proportion to a power of its size; at least one part each.
+                   total: int = 1000, most: int = 64) -> tuple[dict[str | None, int], int]:
+    """Target parts per source in proportion to a power of its size, and those of all other sources together.
 
-    An exponent below 1 raises small sources. Only the ``most`` largest sources get
-    parts of their own; ``placed`` pools all others.
+    An exponent below 1 raises small sources. Null is a source like any other. The
+    ``most`` largest sources get parts of their own, at least one each; the others
+    get the sum of their weights, which ``placed`` divides among them.
     """
-    sizes = docs.where(F.col(source_col).isNotNull()).groupBy(source_col).agg(F.sum(size_col).cast("double").alias("n")).orderBy(
-        F.desc("n"), source_col).limit(most).collect()
-    weights = {r[0]: max(r[1] or 0.0, 1.0) ** exponent for r in sizes}
-    return {k: max(1, round(total * w / sum(weights.values()))) for k, w in weights.items()}
+    size = F.greatest(F.coalesce(F.sum(size_col), F.lit(0)).cast("double"), F.lit(1.0))
+    weights = staged(docs.groupBy(F.col(source_col).alias("source")).agg(F.pow(size, F.lit(exponent)).alias("weight")), "source-weights")
+    largest = {r[0]: r[1] for r in weights.orderBy(F.desc("weight"), "source").limit(most).collect()}
+    everything, n = weights.agg(F.sum("weight"), F.count(F.lit(1))).first()
+    others = everything - sum(largest.values()) if n > most else 0.0
+    return {k: max(1, round(total * w / everything)) for k, w in largest.items()}, max(1, round(total * others / (everything or 1)))
 
 
-def placed(rows: DataFrame, parts: dict[str, int], others: int = 10, block: int = BLOCK_CHARS) -> DataFrame:
+def _by_deadline(rows: DataFrame, exponent: float) -> DataFrame:
+    """``rows`` of many sources with ``_due``, whose order gives each source its tempered share, and buckets in that order.
+
+    A document is due when its source, served at a rate of its weight, has
+    come to the document's end.
+    """
+    own = Window.partitionBy("source")
+    earlier = own.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("source", "_bucket").agg(F.sum("_size").alias("_sum")).select(
+        F.col("source").alias("_of"), F.col("_bucket").alias("_in"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"), F.sum("_sum").over(own).alias("_all"))
+    upto = Window.partitionBy("source", "_bucket").orderBy("_hash", "id", "_size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    due = rows.withColumn("_end", F.sum("_size").over(upto)).join(sums, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_bucket") == F.col("_in"))).withColumn(
+        "_due", (F.col("_before") + F.col("_end")) / F.pow(F.col("_all").cast("double"), F.lit(exponent)))
+    # Buckets grow by the same factor, so none holds more than about a hundredth of the rows' size.
+    return due.withColumn("_bucket", F.floor(F.log2(1 + F.col("_due")) * (BUCKETS // 64)).cast("int")).drop("_of", "_in", "_before", "_all", "_end")
+
+
+def placed(rows: DataFrame, parts: dict[str | None, int], others: int = 10, block: int = BLOCK_CHARS, exponent: float = 0.5) -> DataFrame:
     """``rows`` (id, source, size and any more columns) with ``slot`` and ``start``; the mix is in their order.
 
-    Sources without parts, null included, share ``others`` parts as one source.
-    Within a source the order is by a hash of the id, so it is random but
-    repeatable. A source that holds most rows is spread over ``BUCKETS`` groups,
-    and only their sizes are summed in sequence. A null size counts as zero.
+    Sources without parts share ``others`` parts, each in proportion to the power
+    ``exponent`` of its size. Within a source the order is by a hash of the id, so
+    it is random but repeatable. A source that holds most rows is spread over
+    ``BUCKETS`` groups, and only their sizes are summed in sequence. A null size
+    counts as zero.
     """
     spark, names = rows.sparkSession, list(parts)
-    number = F.coalesce(F.array_position(F.array(*map(F.lit, names)), F.col("source")), F.lit(0)).cast("int") if names else F.lit(0)
+    kind = rows.schema["source"].dataType
+    number = F.coalesce(F.array_position(F.array(*[F.lit(n).cast(kind) for n in names]), F.col("source")), F.lit(0)).cast("int") if names else F.lit(0)
+    if None in parts:
+        number = F.when(F.col("source").isNull(), names.index(None) + 1).otherwise(number)
     keyed = rows.withColumns({"_source": number, "_hash": F.xxhash64("id"), "_size": F.coalesce(F.col("size"), F.lit(0)) + 1}).withColumn(
         "_bucket", F.pmod("_hash", F.lit(BUCKETS)).cast("int"))
+    pool = keyed.where("_source = 0")
+    keyed = keyed.withColumn("_due", F.lit(0.0))
+    if not pool.select("_source").isEmpty():
+        keyed = keyed.where("_source > 0").unionByName(_by_deadline(pool, exponent))
     sums = keyed.groupBy("_source", "_bucket").agg(F.sum("_size").alias("_sum"))
     earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
     totals = sums.groupBy("_source").agg(F.sum("_sum").alias("n")).collect()  # one row per source with parts, and one
     plan = schedule({0: others} | {k: parts[n] for k, n in enumerate(names, 1)}, {r[0]: -(-r[1] // block) for r in totals})
     plan = spark.createDataFrame(plan, "_source int, _low long, _high long, _base long, _cycle long, _slots array<int>")
-    inside = Window.partitionBy("_source", "_bucket").orderBy("_hash", "id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_source", "_bucket").orderBy("_due", "_hash", "id").rowsBetween(Window.unboundedPreceding, -1)
     # Both small sides are bounded: sources by buckets, and sources by the times that one runs out.
     out = keyed.withColumn("start", F.coalesce(F.sum("_size").over(inside), F.lit(0))).join(
         F.broadcast(sums.drop("_sum")), ["_source", "_bucket"]).withColumn("start", F.col("start") + F.col("_before")).withColumn(
@@ -93,7 +121,7 @@ def placed(rows: DataFrame, parts: dict[str, int], others: int = 10, block: int
     return out.select(*rows.columns, slot.cast("long").alias("slot"), "start")
 
 
-def mixed(docs: DataFrame, parts: dict[str, int], id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+def mixed(docs: DataFrame, parts: dict[str | None, int], others: int = 10, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """All of ``docs`` in mixed order: written files, and rows within them, follow the schedule; columns stay as they are."""
     rows = whole(docs, id=F.col(id_col), source=F.col(source_col), size=F.length(text_col))
-    return placed(rows, parts).repartitionByRange("slot", "start").sortWithinPartitions("slot", "start").select("doc.*")
+    return placed(rows, parts, others).repartitionByRange("slot", "start").sortWithinPartitions("slot", "start").select("doc.*")

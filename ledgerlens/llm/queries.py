@@ -27,7 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> list[lis
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place of every document in a mix of sources weighted by the square root of their size: doc_id, source, slot, start."""
     rows = documents(spark, sf_dir).select(F.col("doc_id").alias("id"), "source", F.length("text").alias("size"))
-    return mixing.placed(rows, mixing.tempered_parts(rows)).select(F.col("id").alias("doc_id"), "source", "slot", "start")
+    return mixing.placed(rows, *mixing.tempered_parts(rows)).select(F.col("id").alias("doc_id"), "source", "slot", "start")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
