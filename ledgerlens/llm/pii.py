@@ -32,6 +32,9 @@ FORMATS = {
 ADDRESS, NUMBER = re.compile(r"[^\s@]+\x20?@\x20?[^\s@]+"), re.compile(r"\(?[0-9](?:[\x20().-]{0,2}[0-9]){4,}")
 #: Log potentials of equal labels: mentions of the same thing, and neighbours within ``NEAR`` characters.
 SAME, BESIDE, NEAR, ROUNDS = 4.0, 0.3, 40, 10
+#: Added to each label's share of a shape. The log odds against a label, at most log(1 + 1 / SMOOTH) = 3.04 whatever
+#: the number of documents, and two neighbours stay below one link to the same thing.
+SMOOTH = 0.05
 DIGITS = re.compile(r"[^0-9]+")
 
 
@@ -64,13 +67,20 @@ def mentions(text: str) -> list[tuple[int, int, int, str, str]]:
 
 def settle(kinds: np.ndarray, ends: list[int], starts: list[int], keys: list[str], prior: np.ndarray) -> np.ndarray:
     """Most likely label of each mention after loopy message passing; ``prior`` has log potentials of the five labels."""
-    edges, last = [], {}
+    same, beside, last, sure = set(), [], {}, {}
+    for k, key in enumerate(keys):
+        if kinds[k] < len(KINDS):
+            sure.setdefault(key, k)
     for k, key in enumerate(keys):
         if key in last:
-            edges.append((last[key], k, SAME))
+            same.add((last[key], k))
+        # Each repeat is also linked to a match of a fixed format, so that many repeats don't outvote it.
+        if kinds[k] == len(KINDS) and key in sure:
+            same.add((min(sure[key], k), max(sure[key], k)))
         last[key] = k
         if k and starts[k] - ends[k - 1] <= NEAR:
-            edges.append((k - 1, k, BESIDE))
+            beside.append((k - 1, k, BESIDE))
+    edges = [*((a, b, SAME) for a, b in sorted(same)), *beside]
     if not edges:
         return prior.argmax(axis=1)
     a, b, weight = (np.array(x) for x in zip(*edges, strict=True))
@@ -108,8 +118,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # One row per shape and kind: a few hundred at most.
     shares: dict[str, np.ndarray] = {}
     for shape, label, n in rows.select(F.explode("found").alias("x")).groupBy("x.shape", "x.kind").agg(F.count(F.lit(1))).collect():
-        shares.setdefault(shape, np.full(len(KINDS) + 1, 0.1))[label] += n
-    priors = {shape: np.log(x / x.sum()) for shape, x in shares.items()}
+        shares.setdefault(shape, np.zeros(len(KINDS) + 1))[label] += n
+    priors = {shape: np.log(x / x.sum() + SMOOTH) for shape, x in shares.items()}
 
     @F.pandas_udf("array<int>")
     def infer(found: pd.Series) -> pd.Series:
