@@ -32,7 +32,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_documents(docs, f"{queries.TOKENIZERS}/word_bpe_49k.json")
+    return packing.pack_documents(docs, f"{queries.TOKENIZERS}/word_bpe_49k.json", stored_order=True)
 
 
 STAGES = [

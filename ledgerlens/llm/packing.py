@@ -6,7 +6,8 @@ of at most ``CLASSES`` size classes, whatever the size of the corpus. A linear
 program chooses how often to use each pattern (a multiset of classes that fits
 one sequence); a knapsack dynamic program prices new patterns until none helps.
 Rounded-down pattern counts are then handed out to the ranked pieces of each
-class, and the few pieces left are packed largest first.
+class, and the few pieces left are packed largest first. Pieces that stand near
+each other in the input share a sequence, and the sequences keep its order.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from .common import staged
 
 SEQUENCE, CLASSES, END_ID = 2048, 128, 1
+STRETCHES = 64  # parts of the order in which every pattern is used in turn
 PUNCTUATION = string.punctuation.encode()
 PIECES = "start long, length long, ids binary, doc_tokens long"
 
@@ -82,8 +84,8 @@ _encoders: dict[str, WordEncoder] = {}
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                  length: int = SEQUENCE) -> DataFrame:
-    """Pieces of at most ``length`` tokens: id, start, length, ids (little-endian 32-bit), doc_tokens.
+                  length: int = SEQUENCE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Pieces of at most ``length`` tokens: id, columns to ``keep``, start, length, ids (little-endian 32-bit), doc_tokens.
 
     ``tokenizer`` is the path of a tokenizer file that every executor can
     read. Each document ends with the token ``END_ID``; a null text is that
@@ -101,11 +103,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_
                          for at in range(0, len(ids), 4 * length)]
             if rows:
                 of, *columns = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of)), *map(pa.array, columns)],
-                                                 [id_col, "start", "length", "ids", "doc_tokens"])
+                kept = [batch.column(k).take(pa.array(of)) for k in (0, *range(2, 2 + len(keep)))]
+                yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, columns)], [id_col, *keep, "start", "length", "ids", "doc_tokens"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(cut, f"`{id_col}` {kind}, {PIECES}")
+    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in (id_col, *keep))
+    return docs.select(id_col, text_col, *keep).mapInArrow(cut, kinds + PIECES)
 
 
 def _best_pattern(sizes: np.ndarray, worth: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -171,42 +173,57 @@ def pattern_plan(demand: dict[int, int], room: int = CLASSES, gap: float = 2e-3,
     return plan
 
 
-def assign_sequences(pieces: DataFrame, length: int = SEQUENCE) -> DataFrame:
+def assign_sequences(pieces: DataFrame, length: int = SEQUENCE, order: tuple[str, str] | None = None) -> DataFrame:
     """``pieces`` (a column ``length`` of 1 to ``length`` tokens) with sequence_id and offset; other columns stay.
 
-    Offsets leave no gap inside a sequence. Ranks within a size class come
-    from counts per stored part, so a class that holds a third of all pieces
-    is still ranked by many tasks.
+    Sequences are numbered by the middle one of their pieces, with gaps. ``order`` names two
+    columns that say where a piece stands: a part and a place inside it; both are
+    dropped. Without them the pieces' present order counts. Offsets leave no gap
+    inside a sequence. Ranks within a size class come from counts per part, so a
+    class that holds a third of all pieces is still ranked by many tasks.
     """
     spark, unit = pieces.sparkSession, length // CLASSES
     rows = staged(pieces.select("*", F.monotonically_increasing_id().alias("_piece")), "pieces")
-    sized = rows.select("_piece", "length", F.ceil(F.col("length") / unit).cast("int").alias("size"),
-                        F.shiftright("_piece", 33).alias("part"))
-    short = sized.where(F.col("length") < length)
-    counts = staged(short.groupBy("size", "part").agg(F.count(F.lit(1)).alias("n")), "lengths")
+    part, at = map(F.col, order) if order else (F.shiftright("_piece", 33), F.col("_piece"))
+    sized = rows.select("_piece", "length", F.ceil(F.col("length") / unit).cast("int").alias("size"), part.alias("part"), at.alias("at"))
+    counts = staged(sized.groupBy("size", "part").agg(F.count(F.lit(1)).alias("n")), "lengths")
     plan = pattern_plan({r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()})
     cells, sequences, used = [], 0, {}
-    for pattern, times in plan:
-        for size, each in pattern.items():
-            first = used.get(size, 0)
-            cells.append((size, first, first + each * times, each, sequences))
-            used[size] = first + each * times
-        sequences += times
-    # At most CLASSES patterns of at most CLASSES classes, and a few for the pieces left by rounding.
+    for stretch in range(STRETCHES):  # each takes about the same share of every class, so a sequence's pieces stand near each other
+        for k, (pattern, all_times) in enumerate(plan):
+            shift = k * 0.618 % 1  # spreads patterns that are used only a few times
+            times = int(all_times * (stretch + 1) / STRETCHES + shift) - int(all_times * stretch / STRETCHES + shift)
+            for size, each in pattern.items() if times else ():
+                first = used.get(size, 0)
+                cells.append((size, first, first + each * times, each, sequences))
+                used[size] = first + each * times
+            sequences += times
+    # At most CLASSES patterns of at most CLASSES classes, and a few for the pieces left by rounding, in each stretch.
     cells = F.broadcast(spark.createDataFrame(cells, "size int, low long, high long, each long, base long"))
     earlier = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("size", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    ranked = short.withColumn("place", F.row_number().over(Window.partitionBy("size", "part").orderBy("_piece"))).join(
+    ranked = sized.withColumn("place", F.row_number().over(Window.partitionBy("size", "part").orderBy("at", "_piece"))).join(
         before, ["size", "part"]).withColumn("rank", F.col("before") + F.col("place") - 1)
-    placed = ranked.join(cells, "size").where("rank >= low and rank < high").select(
-        "_piece", "length", (F.col("base") + F.floor((F.col("rank") - F.col("low")) / F.col("each"))).alias("sequence_id"))
-    inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "_piece").rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.select("_piece", "sequence_id", F.coalesce(F.sum("length").over(inside), F.lit(0)).alias("offset"))
-    full = sized.where(F.col("length") == length).select(
-        "_piece", (F.col("_piece") + sequences).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return rows.join(placed.unionByName(full), "_piece").drop("_piece")
-
-
-def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pieces of all documents with their token ids, sequence and offset (see ``cut_documents``, ``assign_sequences``)."""
-    return assign_sequences(cut_documents(docs, tokenizer, id_col, text_col))
+    placed = staged(ranked.join(cells, "size").where("rank >= low and rank < high").select(
+        "_piece", "length", "part", "at", (F.col("base") + F.floor((F.col("rank") - F.col("low")) / F.col("each"))).alias("packed")), "packed")
+    # At most ``length`` pieces each. An even number has two in the middle; either is taken as often.
+    middle = F.get(F.array_sort("all"), ((F.size("all") - F.col("packed") % 2) / 2).cast("int"))
+    middles = placed.groupBy("packed").agg(F.collect_list(F.struct("part", "at", "_piece")).alias("all")).select("packed", middle.alias("middle")).select("packed", "middle.*")
+    numbers = staged(middles.repartitionByRange("part", "at", "_piece").sortWithinPartitions("part", "at", "_piece").select(
+        "packed", F.monotonically_increasing_id().alias("sequence_id")), "numbers")
+    inside = Window.partitionBy("packed").orderBy(F.desc("length"), "_piece").rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.select("_piece", "packed", F.coalesce(F.sum("length").over(inside), F.lit(0)).alias("offset")).join(numbers, "packed")
+    return rows.join(placed.select("_piece", "sequence_id", "offset"), "_piece").drop("_piece", *order or ())
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", stored_order: bool = False) -> DataFrame:
+    """Pieces of all documents with their token ids, sequence and offset (see ``cut_documents``, ``assign_sequences``).
+
+    With ``stored_order``, ``docs`` must come straight from Parquet files, and
+    the sequences follow the order of its files and of the rows in them.
+    """
+    if not stored_order:
+        return assign_sequences(cut_documents(docs, tokenizer, id_col, text_col))
+    name = F.col("_metadata.file_name")  # longer names have higher part numbers
+    placed = docs.select(id_col, text_col, F.format_string("%05d %s", F.length(name), name).alias("_part"), F.col("_metadata.row_index").alias("_row"))
+    return assign_sequences(cut_documents(placed, tokenizer, id_col, text_col, keep=("_part", "_row")), order=("_part", "_row"))
