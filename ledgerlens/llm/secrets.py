@@ -2,9 +2,10 @@
 
 Long unbroken strings are candidates. Their encoding (hexadecimal, base32,
 base64) is inferred from their characters. A chi-squared statistic says how
-evenly the symbols are used, and a p-value how likely ordinary text or digits of
-that length would look so even. Strings whose symbols come in too many or too
-few runs, or follow on their neighbours, are not random and get p = 1. The false
+evenly the symbols are used, others how often letter cases and digits change and
+how rare vowels are. One p-value for all says how likely ordinary text or digits of that
+length would look so random. Strings whose symbols come in too many or too few
+runs, or follow on their neighbours, are not random and get p = 1. The false
 discovery rate is then controlled separately for each class of lengths.
 """
 
@@ -29,6 +30,9 @@ HEX, BASE32 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 #: Chance that two, and three, symbols of ordinary content are equal: digits for hexadecimal, prose for the others.
 COINCIDENCE = {"hex": (0.1, 0.01), "base32": (0.066, 0.0055), "base64": (0.066, 0.0055)}
+#: Changes between letter cases and digits, but for a capital that starts a word, and how often ordinary names have them.
+CHANGE, CHANGES = "[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])", 0.15
+VOWELS = 0.38  # share of vowels among the letters of ordinary content
 FALSE_DISCOVERIES, NOT_RANDOM = 0.01, 3.9  # share of reported strings; z-score of the runs and serial tests
 
 
@@ -49,13 +53,16 @@ def _upper_tail(z: Column) -> Column:
 
 
 def _p_value(value: Column, alphabet: str, coincidence: tuple[float, float]) -> Column:
-    """How likely ordinary content of this length would use the alphabet so evenly; 1 if order betrays a pattern."""
+    """How likely ordinary content of this length would look so random; 1 if order betrays a pattern."""
     two, three = coincidence
     n, symbols = F.length(value).cast("double"), F.split(value, "")
     counts = [n - F.length(F.replace(value, F.lit(c), F.lit(""))) for c in alphabet]
     equal = reduce(add, [c * (c - 1) for c in counts])  # ordered pairs of equal symbols; chi-squared is linear in it
     spread = F.sqrt(4 * n * (n - 1) * (n - 2) * max(three - two * two, 0) + 2 * n * (n - 1) * (two - two * two))
-    even = _upper_tail((n * (n - 1) * two - equal) / spread)
+    even = (n * (n - 1) * two - equal) / spread
+    changing = (F.regexp_count(value, F.lit(CHANGE)) - CHANGES * (n - 1)) / F.sqrt(CHANGES * (1 - CHANGES) * (n - 1))
+    letters = F.regexp_count(value, F.lit("[A-Za-z]"))
+    few_vowels = (VOWELS * letters - F.regexp_count(value, F.lit("[AEIOUaeiou]"))) / F.greatest(F.sqrt(VOWELS * (1 - VOWELS) * letters), F.lit(1.0))
 
     half = len(alphabet) // 2
     sides = F.translate(value, alphabet, "0" * half + "1" * half)
@@ -67,7 +74,7 @@ def _p_value(value: Column, alphabet: str, coincidence: tuple[float, float]) ->
     places = F.transform(symbols, lambda c: F.position(c, F.lit(alphabet)) - (len(alphabet) + 1) / 2)
     follow = let(places, lambda x: F.aggregate(F.zip_with(x, F.slice(x, 2, F.size(x)), lambda a, b: F.coalesce(a * b, F.lit(0.0))), F.lit(0.0), lambda a, b: a + b)
                  / F.greatest(F.aggregate(x, F.lit(0.0), lambda a, b: a + b * b), F.lit(1e-9)))
-    return F.when((off_runs > NOT_RANDOM) | (F.abs(follow) * F.sqrt(n) > NOT_RANDOM), 1.0).otherwise(even)
+    return F.when((off_runs > NOT_RANDOM) | (F.abs(follow) * F.sqrt(n) > NOT_RANDOM), 1.0).otherwise(_upper_tail((even + changing + few_vowels) / 3 ** 0.5))
 
 
 def randomness(value: Column) -> Column:
