@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact, language, lines, mixing, packing, passages, pii, quality, secrets, simhash
+from . import bestfit, exact, language, lines, mixing, packing, passages, pii, quality, search, secrets, simhash
 from .common import span_text
 
 #: Folder of the public tokenizer files; every executor must be able to read it.
@@ -85,3 +85,41 @@ def passage_deduplicated_documents(spark: SparkSession, sf_dir: str) -> DataFram
 def secrets_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts, a digest and all spans of secrets in every document."""
     return _counted(secrets.find_secrets(documents(spark, sf_dir)), list(secrets.KNOWN), "random")
+
+
+def lexical_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item: item_id, rank, doc_id, score."""
+    return search.search(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+LEXICAL_SEARCH_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                             '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM documents
+), counts AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n FROM words GROUP BY doc_id, term
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS docs, count(*) AS length FROM words
+), weights AS (
+    SELECT term, CAST(floor(1000 * ln((2 * any_value(docs) + 2) / (2 * count(*) + 1))) AS BIGINT) AS weight FROM counts, totals GROUP BY term
+), asked AS (
+    SELECT DISTINCT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                                       '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM benchmark
+), scores AS (
+    SELECT item_id, doc_id, CAST(sum(weight * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * n * docs) // length)))) AS BIGINT) AS score
+    FROM asked JOIN weights USING (term) JOIN counts USING (term), totals
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+
+def best_fit_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of every document lies in as few sequences of 4,096 tokens as best fit needs, with a checksum of its token ids."""
+    pieces = packing.cut_documents(documents(spark, sf_dir), f"{TOKENIZERS}/word_bpe_49k.json", length=bestfit.LENGTH)
+    placed = bestfit.assign_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "doc_tokens"))
+    return placed.select("doc_id", (F.col("start") / bestfit.LENGTH).cast("int").alias("piece"), "start", "length", "ids_crc32", "sequence_id", "offset")
