@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import growth, metrics, models
+from ..operators import boosting, growth, metrics, models
 from ..session import prepare, table_path
-from ..sources.io import input_fingerprint, mark_built, reuse_or_build, save_and_reload, write_report, write_table
-from ..sources.tables import load, table_location
+from ..sources.io import save_and_reload, write_report, write_table
+from ..sources.tables import load
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -125,71 +123,29 @@ def train_uplift(spark: SparkSession, base: str, min_rows: int = 20, seed: int =
     """
     feats = feature_table(spark, base)
     cols = _model_features(feats)
-    data = models.assemble(feats, cols).cache()
-
-    def fit_arm(arm: str):
-        rows = data.where((F.col("arm") == arm) & F.col("net_revenue").isNotNull())
-        rows = rows.withColumn("_test", models.unit_hash("user_id", "week", seed=seed) >= F.lit(0.8))
-        n = rows.count()
-        if n < min_rows:
-            return arm, None, (arm, n, None, None, f"skipped: {n} rows")
-        train, test = rows.where(~F.col("_test")), rows.where(F.col("_test"))
-        model = models.fit_gbt_regressor(train, "features", "net_revenue", seed=seed)
-        model.write().overwrite().save(table_path(spark, "growth", "uplift_models", arm))
-        mean = train.agg(F.avg("net_revenue")).first()[0]
-        err = model.transform(test).agg(
-            F.avg(F.abs(F.col("prediction") - F.col("net_revenue"))).alias("mae"),
-            F.avg(F.abs(F.lit(mean) - F.col("net_revenue"))).alias("mae_mean")).first()
-        return arm, model, (arm, n, err["mae"], err["mae_mean"], "trained")
-
-    # The arms are independent fits; submitting them from parallel threads lets their Spark jobs interleave.
-    with ThreadPoolExecutor(max_workers=len(growth.ARMS)) as pool:
-        results = list(pool.map(fit_arm, growth.ARMS))
-    fitted = {arm: model for arm, model, _ in results if model is not None}
-    report = [r for _, _, r in results]
-    pred = data
-    for arm, model in fitted.items():
-        pred = model.setPredictionCol(f"yhat_{arm}").transform(pred)
-    for arm in growth.ARMS:
-        if arm not in fitted:
-            pred = pred.withColumn(f"yhat_{arm}", F.lit(None).cast("double"))
-    pred = growth.uplift_vs_control(pred.drop("features"))
-    out = pred.select("user_id", "week", "arm", "net_revenue", "bonus_cost", *[f"yhat_{a}" for a in growth.ARMS],
-                      *[f"uplift_vs_control__{a}" for a in growth.ARMS if a != "control"], "best_arm_naive")
-    stored = _keep(spark, out, "uplift_predictions", _inputs(spark, base, {"min_rows": min_rows, "seed": seed}))
-    data.unpersist()
+    held_out = models.unit_hash("user_id", "week", seed=seed) >= F.lit(0.8)
+    known = feats.where(F.col("net_revenue").isNotNull())
+    sizes = {r["arm"]: r for r in known.groupBy("arm").agg(F.count(F.lit(1)).alias("n"), F.avg(F.when(~held_out, F.col("net_revenue"))).alias("mean")).collect()}
+    fitted = [a for a in growth.ARMS if a in sizes and sizes[a]["n"] >= min_rows]
+    model = boosting.fit_boosted_trees(known.where(~held_out), cols, "net_revenue", "arm", fitted)
+    write_table(model.to_frame(spark), table_path(spark, "growth", "uplift_models"), partition_by=["group"])
+
+    scored = feats.withColumn("_yhat", model.predictions(cols)).withColumns(
+        {f"yhat_{a}": F.col("_yhat")[fitted.index(a)] if a in fitted else F.lit(None).cast("double") for a in growth.ARMS})
+    pred = growth.uplift_vs_control(scored).select(
+        "user_id", "week", "arm", "net_revenue", "bonus_cost", *[f"yhat_{a}" for a in growth.ARMS],
+        *[f"uplift_vs_control__{a}" for a in growth.ARMS if a != "control"], "best_arm_naive")
+    stored = save_and_reload(spark, pred, "growth", "uplift_predictions")
+    own = F.coalesce(*[F.when(F.col("arm") == a, F.abs(F.col(f"yhat_{a}") - F.col("net_revenue"))) for a in growth.ARMS])
+    off_mean = F.coalesce(*[F.when(F.col("arm") == a, F.abs(F.col("net_revenue") - sizes[a]["mean"])) for a in fitted], F.lit(None).cast("double"))
+    errors = {r["arm"]: r for r in stored.where(held_out).groupBy("arm").agg(F.avg(own).alias("mae"), F.avg(off_mean).alias("mae_mean")).collect()}
+    report = [(a, n := sizes[a]["n"] if a in sizes else 0, *((errors[a]["mae"], errors[a]["mae_mean"]) if a in errors and a in fitted else (None, None)),
+               "trained" if a in fitted else f"skipped: {n} rows") for a in growth.ARMS]
     rep = spark.createDataFrame(report, "arm string, rows bigint, holdout_mae double, mean_baseline_mae double, status string")
     write_report(rep, table_path(spark, "growth", "uplift_training_report"))
     return stored
 
 
-def _inputs(spark: SparkSession, base: str, params: dict) -> str:
-    return input_fingerprint(spark, [table_location(base, t) for t in ("behavior_weekly", "growth_users")], params)
-
-
-def _keep(spark: SparkSession, df: DataFrame, name: str, fingerprint: str) -> DataFrame:
-    """Store model output under the fingerprint of all that it depends on, so other inputs or settings never replace it."""
-    path = table_path(spark, "growth", name, fingerprint)
-    write_table(df, path)
-    mark_built(spark, path, fingerprint)
-    return spark.read.parquet(path)
-
-
-def uplift_predictions(spark: SparkSession, base: str, min_rows: int = 20, seed: int = 42) -> DataFrame:
-    """The uplift predictions that the training job stored for this panel and these settings, else a new fit."""
-    fingerprint = _inputs(spark, base, {"min_rows": min_rows, "seed": seed})
-    return reuse_or_build(spark, table_path(spark, "growth", "uplift_predictions", fingerprint), fingerprint,
-                          lambda: train_uplift(spark, base, min_rows, seed))
-
-
-def risk_scores(spark: SparkSession, base: str, seed: int = 42, weight_supervised: float = 0.7) -> DataFrame:
-    """The risk scores that the training job stored for this panel and these settings, else a new fit."""
-    fingerprint = _inputs(spark, base, {"weight_supervised": weight_supervised, "seed": seed})
-    stored = reuse_or_build(spark, table_path(spark, "growth", "risk_scores", fingerprint), fingerprint,
-                            lambda: train_risk(spark, base, seed, weight_supervised))
-    return stored.select("user_id", "week", "risk_supervised", "risk_anomaly_norm", "risk_blend", "label_risk_any")
-
-
 def growth_uplift_training(spark: SparkSession, base: str) -> DataFrame:
     pred = train_uplift(spark, base)
     return pred.select("user_id", "week", "arm", *[f"yhat_{a}" for a in growth.ARMS],
@@ -232,7 +188,7 @@ def train_risk(spark: SparkSession, base: str, seed: int = 42, weight_supervised
         + F.lit(1 - weight_supervised) * F.col("risk_anomaly_norm"))
     out = scored.select("user_id", "week", "risk_supervised", "risk_anomaly_norm", "risk_blend", "label_risk_any",
                         "split")
-    stored = _keep(spark, out, "risk_scores", _inputs(spark, base, {"weight_supervised": weight_supervised, "seed": seed}))
+    stored = save_and_reload(spark, out, "growth", "risk_scores")
     test = stored.where(F.col("split") == "test").select(
         F.col("label_risk_any").alias("label"), F.col("risk_supervised").alias("score"),
         (F.col("risk_supervised") > 0.5).cast("int").alias("pred"))
@@ -250,9 +206,12 @@ def growth_risk_training(spark: SparkSession, base: str) -> DataFrame:
 def optimize_policy(spark: SparkSession, base: str, pred: DataFrame | None = None, risk: DataFrame | None = None,
                     lambda_risk: float = 2.0, max_avg_risk: float = 0.08, max_avg_bonus: float = 0.5,
                     max_moves: int | None = 1000) -> DataFrame:
-    """Risk-adjusted arm choice per user-week, repaired to the risk and bonus guardrails; table and report written."""
-    pred = pred if pred is not None else uplift_predictions(spark, base)
-    risk = risk if risk is not None else risk_scores(spark, base)
+    """Risk-adjusted arm choice per user-week, repaired to the risk and bonus guardrails; table and report written.
+
+    Trains the revenue and risk models unless their tables are passed in.
+    """
+    pred = pred if pred is not None else train_uplift(spark, base)
+    risk = risk if risk is not None else train_risk(spark, base)
     util = growth.arm_utilities(pred, risk, lambda_risk=lambda_risk)
     util = save_and_reload(spark, util, "growth", "policy_utilities")
     counts = util.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("arm_initial") == "reco_small_bonus").alias("b"),
@@ -283,7 +242,7 @@ def risk_reward_frontier(spark: SparkSession, base: str) -> DataFrame:
 
 def growth_uplift_evaluation(spark: SparkSession, base: str, arm: str = "personalized_reco") -> DataFrame:
     """Uplift at 30% and the approximate Qini area of one arm's predicted uplift against realised net revenue."""
-    pred = uplift_predictions(spark, base).select("user_id", "week", "arm", f"uplift_vs_control__{arm}")
+    pred = train_uplift(spark, base).select("user_id", "week", "arm", f"uplift_vs_control__{arm}")
     realised = growth.net_revenue(_t(spark, base, "behavior_weekly")).select("user_id", "week", "arm", "net_revenue")
     j = pred.join(realised, ["user_id", "week", "arm"], "left").withColumn("_treated", (F.col("arm") == arm).cast("int"))
     j = j.where(F.col(f"uplift_vs_control__{arm}").isNotNull() & F.col("net_revenue").isNotNull())

@@ -134,51 +134,6 @@ def merge_by_key(spark: SparkSession, incoming: DataFrame, table_dir: str, keys:
     return spark.read.parquet(path)
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str], params: dict | None = None) -> str:
-    """A digest of the files under ``paths`` (name, size, modification time) and of ``params``; metadata only."""
-    import hashlib
-    import json
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for p in paths:
-        root = jvm.org.apache.hadoop.fs.Path(p)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            entries.append([p, None])
-            continue
-        files = fs.listFiles(root, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append([st.getPath().toString(), st.getLen(), st.getModificationTime()])
-    blob = json.dumps({"files": sorted(entries, key=str), "params": params or {}}, sort_keys=True, default=str)
-    return hashlib.sha256(blob.encode()).hexdigest()
-
-
-def reuse_or_build(spark: SparkSession, path: str, fingerprint: str, build) -> DataFrame:
-    """The table at ``path`` if it was built from inputs with this fingerprint, else ``build()`` written there.
-
-    The fingerprint is stored beside the table only after the table is
-    written, so an interrupted build is never reused.
-    """
-    marker = path + "_fingerprint"
-    try:
-        stored = spark.read.text(marker).first()
-    except Exception:
-        stored = None
-    if stored is not None and stored[0] == fingerprint:
-        return spark.read.parquet(path)
-    df = build()
-    mark_built(spark, path, fingerprint)
-    return df
-
-
-def mark_built(spark: SparkSession, path: str, fingerprint: str) -> None:
-    """Record that the table at ``path`` was built from inputs with ``fingerprint`` (call after it is written)."""
-    spark.createDataFrame([(fingerprint,)], "value string").coalesce(1).write.mode("overwrite").text(path + "_fingerprint")
-
-
 TXN_FIELDS = ("transaction_id", "user_id", "timestamp", "amount", "payment_method", "is_fraud")
 
 

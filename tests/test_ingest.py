@@ -55,28 +55,3 @@ def test_upsert_kyc_events_is_idempotent(spark, odd_dir):
     assert once.count() == events.select("event_id").distinct().count()
     twice = ingest.upsert_kyc_events(spark, odd_dir)
     assert sorted(once.collect()) == sorted(twice.collect())
-
-
-def test_reuse_or_build_follows_the_fingerprint(spark, scratch):
-    from ledgerlens.sources.io import input_fingerprint, reuse_or_build
-
-    src = os.path.join(scratch, "src")
-    spark.createDataFrame([(1,)], "x int").write.parquet(src)
-    target = os.path.join(scratch, "out")
-    calls = []
-
-    def build():
-        calls.append(1)
-        df = spark.createDataFrame([(len(calls),)], "n int")
-        df.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-
-    fp = input_fingerprint(spark, [src], {"seed": 1})
-    assert reuse_or_build(spark, target, fp, build).first()["n"] == 1
-    assert reuse_or_build(spark, target, fp, build).first()["n"] == 1
-    assert len(calls) == 1
-    assert input_fingerprint(spark, [src], {"seed": 2}) != fp
-    spark.createDataFrame([(2,)], "x int").write.mode("append").parquet(src)
-    fp2 = input_fingerprint(spark, [src], {"seed": 1})
-    assert fp2 != fp
-    assert reuse_or_build(spark, target, fp2, build).first()["n"] == 2
