@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import label01, require_columns
 from ..session import fresh_path, prepare, table_path
-from ..sources.io import merge_by_key, parse_txn_lines, write_table
+from ..sources.io import merge_by_key, parse_txn_lines, read_csv, write_csv, write_table
 from ..sources.tables import SCHEMAS, load, table_location
 from ..streaming.operators import dedupe_by_key
 from ..streaming.sinks import append_to_table
@@ -47,6 +47,20 @@ def load_txn_lines(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(typed.schema).parquet(write_table(typed, table_path(spark, "partners", source, "txns")))
 
 
+def load_clients_csv(spark: SparkSession, path: str, *table: str) -> DataFrame:
+    """Load client files handed over as CSV into the typed table ``table``; records that don't fit go to a rejects table beside it."""
+    clients, rejects = read_csv(spark, path, SCHEMAS["holders"])
+    write_table(rejects, table_path(spark, *table, "rejects"))
+    return spark.read.schema(clients.schema).parquet(write_table(clients, table_path(spark, *table, "clients")))
+
+
+def clients_csv_exchange(spark: SparkSession, base: str) -> DataFrame:
+    """Hand the client book over as CSV files and load it back; a rerun replaces the files and both tables of this source folder."""
+    prepare(spark)
+    place = "client_exchange", sha256(base.encode()).hexdigest()[:16]
+    return load_clients_csv(spark, write_csv(load(spark, base, "holders"), table_path(spark, *place, "files")), *place)
+
+
 def upsert_kyc_events(spark: SparkSession, base: str) -> DataFrame:
     """Merge the KYC events into the table keyed by event id; a rerun leaves it unchanged. Each source folder has its own table."""
     prepare(spark)
@@ -65,3 +79,5 @@ SELECT txn_id, user_id, device_id, counterparty_id, txn_ts, txn_date, txn_type,
   payment_method, country, risk_segment, is_chargeback, fraud_scenario, CAST(COALESCE(is_fraud, 0) AS INT) AS is_fraud,
   ingest_ts
 FROM wallet_txns"""
+
+CLIENTS_CSV_EXCHANGE_SQL = "SELECT * FROM holders"

@@ -1,4 +1,4 @@
-"""Readers, type coercion and writers for job inputs and outputs."""
+"""Readers and writers for job inputs and outputs."""
 
 from __future__ import annotations
 
@@ -12,45 +12,32 @@ from ..functions.columns import require_columns
 from ..session import fresh_path, table_path
 
 
-def read_table(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    fmt: str = "parquet",
-    view: str | None = None,
-    timestamp_format: str | None = None,
-) -> DataFrame:
-    """Read a Parquet or header CSV table with an explicit schema; optionally register it as a view."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "PERMISSIVE")
-        if timestamp_format:
-            reader = reader.option("timestampFormat", timestamp_format)
-        df = reader.csv(path)
-    else:
-        df = reader.format(fmt).load(path)
-    if view:
-        df.createOrReplaceTempView(view)
-    return df
+#: Quotes inside a quoted value are doubled and white space counts, so no text needs another rule.
+CSV = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def coerce_types(df: DataFrame, spec: dict[str, str], fill_zero: tuple[str, ...] = ()) -> DataFrame:
-    """Cast columns to the given SQL types; unparsable values become null, listed label columns null -> 0."""
-    out = []
-    for c in df.columns:
-        e = F.col(c)
-        if c in spec:
-            target = spec[c]
-            if target == "timestamp":
-                e = F.coalesce(e.try_cast("timestamp"))
-            else:
-                e = e.try_cast(target)
-        if c in fill_zero:
-            e = F.coalesce(e, F.lit(0))
-        out.append(e.alias(c))
-    return df.select(*out)
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as CSV files with a header line, replacing earlier ones; null is nothing between commas, empty text is ``""``."""
+    df.write.mode("overwrite").options(**CSV, nullValue="", emptyValue='""').csv(path)
+    return path
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of CSV files with a header line.
+
+    A record with a value that doesn't fit its type, or with too few or too many
+    fields, is one of the rejects: a column ``record`` with its text. The parsed
+    files are stored once, and both tables read from there.
+    """
+    bad, empty = "_record", uuid.uuid4().hex  # what quoted nothing is read as, to tell it from a null
+    read = spark.read.schema(T.StructType([*schema, T.StructField(bad, T.StringType())])).options(
+        **CSV, multiLine="true", mode="PERMISSIVE", columnNameOfCorruptRecord=bad, nullValue="", emptyValue=empty)
+    stage = fresh_path(spark, "csv")
+    read.csv(path).write.parquet(stage)
+    parsed = spark.read.parquet(stage)
+    columns = [F.when(F.col(f.name) != empty, F.col(f.name)).when(F.col(f.name) == empty, "").alias(f.name)
+               if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema]
+    return parsed.where(F.col(bad).isNull()).select(*columns), parsed.where(F.col(bad).isNotNull()).select(F.col(bad).alias("record"))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", partition_by=None) -> str:
@@ -93,7 +80,7 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-__all__ = ["read_table", "coerce_types", "require_columns", "write_table", "write_report", "save_and_reload", "stored"]
+__all__ = ["read_csv", "write_csv", "require_columns", "write_table", "write_report", "save_and_reload", "stored"]
 
 
 def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:

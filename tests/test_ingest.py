@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import require_columns
 from ledgerlens.plans import ingest
-from ledgerlens.sources.io import merge_by_key
+from ledgerlens.session import table_path
+from ledgerlens.sources.io import merge_by_key, read_csv, write_csv
 from ledgerlens.sources.tables import load
 
 
@@ -55,3 +56,28 @@ def test_upsert_kyc_events_is_idempotent(spark, odd_dir):
     assert once.count() == events.select("event_id").distinct().count()
     twice = ingest.upsert_kyc_events(spark, odd_dir)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_csv_files_keep_every_value(spark, scratch):
+    texts = [None, "", " ", "  a ", "a,b", 'q"x""y', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "é", "null", "N/A", "1.0", "#x", "\t", "\\N"]
+    frame = spark.createDataFrame([(k, t, t) for k, t in enumerate(texts)], "i int, v string, w string")
+    rows, rejects = read_csv(spark, write_csv(frame, os.path.join(scratch, "csv")), frame.schema)
+    assert sorted(rows.collect()) == sorted(frame.collect())
+    assert rejects.count() == 0
+
+
+def test_clients_exchange_returns_the_book_and_sets_bad_records_aside(spark, odd_dir, scratch):
+    for _ in range(2):  # a rerun replaces the tables
+        found = ingest.clients_csv_exchange(spark, odd_dir)
+        book = load(spark, odd_dir, "holders")
+        assert found.schema == book.schema
+        assert sorted(found.collect(), key=str) == sorted(book.collect(), key=str)
+    header = ",".join(book.columns)
+    good = '7,"Ann, B",GB,0,1980,2020-01-01,Nurse,salary,10.25'
+    bad = ["x,Bob,GB,0,1980,2020-01-01,Nurse,salary,1.00", "8,Bob,GB", good + ",more", "9,Bob,GB,0,1980,2020-01-01,Nurse,salary,ten"]
+    with open(os.path.join(scratch, "partner.csv"), "w") as f:  # made-up clients
+        f.write("\n".join([header, good, *bad]) + "\n")
+    loaded = ingest.load_clients_csv(spark, scratch, "test_partner")
+    assert [(r.client_id, r.client_name, str(r.starting_balance_usd)) for r in loaded.collect()] == [(7, "Ann, B", "10.25")]
+    rejects = spark.read.parquet(table_path(spark, "test_partner", "rejects"))
+    assert sorted(r.record.strip() for r in rejects.collect()) == sorted(bad)
