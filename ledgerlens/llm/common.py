@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,25 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), lambda x: body(x)), F.lit(0))
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running result of ``combine`` over an array of whole numbers, such as running sums.
+
+    An array that grows by one is copied at each step, so the values are taken in
+    about as many parts as each part has values.
+    """
+    def grown(x: Column) -> Column:
+        return F.aggregate(x, F.array().cast("array<bigint>"), lambda done, v: F.concat(done, F.array(
+            F.coalesce(combine(F.get(done, F.size(done) - 1), v.cast("bigint")), v.cast("bigint")))))
+
+    def joined(parts: Column) -> Column:
+        before = let(grown(F.transform(parts, lambda p: F.get(p, F.size(p) - 1))), lambda x: F.slice(F.concat(F.array(F.lit(None).cast("bigint")), x), 1, F.size(x)))
+        return F.flatten(F.zip_with(parts, before, lambda p, b: F.transform(p, lambda v: F.coalesce(combine(b, v), v))))
+
+    step = F.greatest(F.ceil(F.sqrt(F.size(values))).cast("int"), F.lit(1))
+    return F.when(F.size(values) > 0, let(F.transform(F.sequence(F.lit(1), F.size(values), step), lambda k: grown(F.slice(values, k, step))), joined)).otherwise(
+        F.array().cast("array<bigint>"))
+
+
 def span_text(spans: Column, order: list[str]) -> Column:
     """Spans as kind:start:end, by start and then kind in the given order, comma-joined."""
     ranks = F.array(*map(F.lit, order))

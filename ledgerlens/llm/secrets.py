@@ -17,7 +17,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import let, staged, text_or_empty
+from .common import let, running, staged, text_or_empty
 
 #: kind: pattern, and the shortest match (of its last group for assignments) that counts.
 KNOWN = {
@@ -41,10 +41,23 @@ def found(text: Column, pattern: str) -> Column:
     whole, values, gaps = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1)), F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(2)), F.split(text, pattern)
     parts = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(whole, F.length).alias("size"), values.alias("value"))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    spans = F.aggregate(F.filter(parts, lambda x: x["size"].isNotNull()), none, lambda done, x: let(
-        F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + x["gap"],
-        lambda start: F.concat(done, F.array(F.struct(start.alias("start"), (start + x["size"]).alias("end"), x["value"].alias("value"))))))
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    def placed(x: Column) -> Column:
+        ends = running(F.transform(x, lambda m: m["gap"] + m["size"]), add)
+        return F.zip_with(x, ends, lambda m, end: F.struct((end - m["size"]).cast("int").alias("start"), end.cast("int").alias("end"), m["value"].alias("value")))
+    return F.when(text.rlike(pattern), let(F.filter(parts, lambda x: x["size"].isNotNull()), placed)).otherwise(none)
+
+
+def apart(spans: Column, known: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``known``; one pass over both in order of their starts."""
+    def tagged(x: Column, is_known: bool) -> Column:
+        return F.transform(x, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(is_known).alias("known")))
+
+    def free(x: Column) -> Column:
+        reached = running(F.transform(x, lambda s: F.when(s["known"], s["end"]).otherwise(-1)), F.greatest)  # by known spans so far
+        ahead = F.reverse(running(F.reverse(F.transform(x, lambda s: F.when(s["known"], -s["start"]).otherwise(-(1 << 31) + 1))), F.greatest))  # minus the next known start
+        return F.filter(F.zip_with(F.arrays_zip(x.alias("span"), reached.alias("reached")), ahead, lambda s, a: F.struct(s["span"].alias("span"), (
+            ~s["span"]["known"] & (s["reached"] <= s["span"]["start"]) & (-a >= s["span"]["end"])).alias("free"))), lambda s: s["free"])["span"]
+    return F.when((F.size(spans) > 0) & (F.size(known) > 0), let(F.array_sort(F.concat(tagged(spans, False), tagged(known, True))), free)).otherwise(tagged(spans, False))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -57,7 +70,7 @@ def _p_value(value: Column, alphabet: str, coincidence: tuple[float, float]) ->
     two, three = coincidence
     n, symbols = F.length(value).cast("double"), F.split(value, "")
     counts = [n - F.length(F.replace(value, F.lit(c), F.lit(""))) for c in alphabet]
-    equal = reduce(add, [c * (c - 1) for c in counts])  # ordered pairs of equal symbols; chi-squared is linear in it
+    equal = reduce(add, [let(c, lambda x: x * (x - 1)) for c in counts])  # ordered pairs of equal symbols; chi-squared is linear in it
     spread = F.sqrt(4 * n * (n - 1) * (n - 2) * max(three - two * two, 0) + 2 * n * (n - 1) * (two - two * two))
     even = (n * (n - 1) * two - equal) / spread
     changing = (F.regexp_count(value, F.lit(CHANGE)) - CHANGES * (n - 1)) / F.sqrt(CHANGES * (1 - CHANGES) * (n - 1))
@@ -65,24 +78,24 @@ def _p_value(value: Column, alphabet: str, coincidence: tuple[float, float]) ->
     few_vowels = (VOWELS * letters - F.regexp_count(value, F.lit("[AEIOUaeiou]"))) / F.greatest(F.sqrt(VOWELS * (1 - VOWELS) * letters), F.lit(1.0))
 
     half = len(alphabet) // 2
-    sides = F.translate(value, alphabet, "0" * half + "1" * half)
-    ones = n - F.length(F.replace(sides, F.lit("1"), F.lit("")))
-    mean = 2 * ones * (n - ones) / n + 1
-    runs = F.regexp_count(sides, F.lit("0(?=1)|1(?=0)")) + 1
-    off_runs = F.abs(runs - mean) / F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-9)))
+
+    def off_runs(sides: Column) -> Column:
+        """z-score of the number of runs in either half of the alphabet."""
+        return let(F.length(F.replace(sides, F.lit("0"), F.lit(""))), lambda ones: let(2 * ones * (n - ones) / n + 1, lambda mean: F.abs(
+            F.regexp_count(sides, F.lit("0(?=1)|1(?=0)")) + 1 - mean) / F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-9)))))
 
     places = F.transform(symbols, lambda c: F.position(c, F.lit(alphabet)) - (len(alphabet) + 1) / 2)
     follow = let(places, lambda x: F.aggregate(F.zip_with(x, F.slice(x, 2, F.size(x)), lambda a, b: F.coalesce(a * b, F.lit(0.0))), F.lit(0.0), lambda a, b: a + b)
                  / F.greatest(F.aggregate(x, F.lit(0.0), lambda a, b: a + b * b), F.lit(1e-9)))
-    return F.when((off_runs > NOT_RANDOM) | (F.abs(follow) * F.sqrt(n) > NOT_RANDOM), 1.0).otherwise(_upper_tail((even + changing + few_vowels) / 3 ** 0.5))
+    return F.when((let(F.translate(value, alphabet, "0" * half + "1" * half), off_runs) > NOT_RANDOM) | (F.abs(follow) * F.sqrt(n) > NOT_RANDOM), 1.0).otherwise(_upper_tail((even + changing + few_vowels) / 3 ** 0.5))
 
 
 def randomness(value: Column) -> Column:
     """p-value of a string under the encoding inferred from its characters."""
-    bare = F.rtrim(F.translate(value, "-_=", "+/ "))
-    return (F.when(bare.rlike("^([0-9a-f]+|[0-9A-F]+)$"), _p_value(F.lower(bare), HEX, COINCIDENCE["hex"]))
-            .when(bare.rlike("^[A-Z2-7]+$"), _p_value(bare, BASE32, COINCIDENCE["base32"]))
-            .otherwise(_p_value(bare, BASE64, COINCIDENCE["base64"])))
+    return let(F.rtrim(F.translate(value, "-_=", "+/ ")), lambda bare: (
+        F.when(bare.rlike("^([0-9a-f]+|[0-9A-F]+)$"), let(F.lower(bare), lambda x: _p_value(x, HEX, COINCIDENCE["hex"])))
+        .when(bare.rlike("^[A-Z2-7]+$"), _p_value(bare, BASE32, COINCIDENCE["base32"]))
+        .otherwise(_p_value(bare, BASE64, COINCIDENCE["base64"]))))
 
 
 def _level(p: Column) -> Column:
@@ -106,8 +119,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     enough = F.pow(F.lit(10.0), -F.col("level") / 10) * F.sum("n").over(Window.partitionBy("lengths")) <= FALSE_DISCOVERIES * F.sum("n").over(down)
     limits = levels.withColumn("enough", enough).where("enough").groupBy("lengths").agg(F.min("level").alias("least"))
     limits = F.broadcast(limits.agg(F.map_from_entries(F.collect_list(F.struct("lengths", "least"))).alias("limits")))  # one row
-    new = F.filter("tested", lambda x: (x["level"] >= F.element_at("limits", x["lengths"])) & ~F.exists(
-        "known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
+    new = apart(F.filter("tested", lambda x: x["level"] >= F.element_at("limits", x["lengths"])), F.col("known"))
     return rows.join(limits).select(F.col("id").alias(id_col), "known", _named(new, "random").alias("random"))
 
 

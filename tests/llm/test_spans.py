@@ -6,7 +6,9 @@ import time
 
 import pytest
 
-from ledgerlens.llm import pii
+from pyspark.sql import functions as F
+
+from ledgerlens.llm import common, pii, secrets
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 PLAIN = {"ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), "card": pii.FORMATS["card"], "phone": pii.FORMATS["phone"]}
@@ -39,3 +41,34 @@ def test_numbers_that_fail_a_test_are_not_taken_for_that_kind(spark):
     rows = pii.find_personal_data(spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")).collect()
     inferred = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.inferred] for r in rows if r.inferred}
     assert inferred == {len(texts) - 1: [("phone", "614 555 8001")]}
+
+
+def test_running_sums_and_maxima(spark):
+    pick = random.Random(1)
+    rows = [([pick.randint(-9, 9) for _ in range(n)],) for n in (0, 1, 2, 3, 10, 57)]
+    found = spark.createDataFrame(rows, "x array<int>").select("x", common.running(F.col("x"), lambda a, b: a + b).alias("sums"),
+                                                              common.running(F.col("x"), F.greatest).alias("most")).collect()
+    for r in found:
+        assert r.sums == [sum(r.x[:k + 1]) for k in range(len(r.x))] and r.most == [max(r.x[:k + 1]) for k in range(len(r.x))]
+
+
+def test_spans_apart_from_known_ones(spark):
+    pick = random.Random(2)
+
+    def spans():
+        cuts = sorted(pick.sample(range(60), 2 * pick.randint(0, 6)))
+        return [(a, b) for a, b in zip(cuts[::2], cuts[1::2])]
+    rows = [(spans(), spans() + spans()) for _ in range(200)]
+    kind = "array<struct<start:int,end:int>>"
+    for r in spark.createDataFrame(rows, f"new {kind}, known {kind}").select("*", secrets.apart(F.col("new"), F.col("known")).alias("free")).collect():
+        assert [(s.start, s.end) for s in r.free] == [(s.start, s.end) for s in r.new if not any(k.start < s.end and s.start < k.end for k in r.known)]
+
+
+def test_text_with_many_keys_takes_a_few_seconds(spark):
+    pick = random.Random(4)
+    digests = [f"{pick.getrandbits(128):032x}" for _ in range(50_000)]  # made-up keys
+    docs = spark.createDataFrame([(1, "é " + "  ".join(digests))], "doc_id int, text string")
+    began = time.time()
+    row = secrets.find_secrets(docs).first()
+    assert time.time() - began < 60
+    assert [(s.start, s.end) for s in row.known] == [(2 + 34 * k, 34 + 34 * k) for k in range(50_000)] and not row.random
