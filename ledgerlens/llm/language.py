@@ -16,108 +16,143 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Labelled documents to learn from, at most, per language, and for how many languages (the most frequent ones).
-MOST_DOCUMENTS, MOST_LANGUAGES = 200, 200
-#: Characters of a piece and of a word, at most; longer words are scored in parts of that length.
-LONGEST_PIECE, LONGEST_WORD = 8, 20
-ROUNDS, UNSEEN, REMEMBER = 3, 1e-6, 1_000_000
+#: Labelled documents to learn from, at most, for each language.
+MOST_DOCUMENTS = 200
+#: Characters of words that are summed many at a time. Longer ones are summed alone, and not learned from.
+LONG_WORD = 40
+ROUNDS, UNSEEN = 3, 1e-6
+#: Bytes, about, that a task uses to remember the scores of words it has seen.
+REMEMBER = 150_000_000
 WORD, START = re.compile(r"[^\W\d_]+"), "▁"
 UNKNOWN = "und"
 
 
 def words_of(text: str) -> list[str]:
-    words = WORD.findall(text.lower())
-    if max(map(len, words), default=0) > LONGEST_WORD:
-        words = [w[k:k + LONGEST_WORD] for w in words for k in range(0, len(w), LONGEST_WORD)]
-    return words
-
-
-def _rolled(codes: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """Hashes of all substrings of 1, 2, ... ``width`` characters of the rows, by their first character."""
-    hashes = np.zeros_like(codes)
-    for k in range(width):
-        hashes = hashes[:, :codes.shape[1] - k] * np.uint64(0x9E3779B97F4A7C15) + codes[:, k:] + np.uint64(1)
-        yield hashes
+    return WORD.findall(text.lower())
 
 
 class Segmenter:
     """Forward and backward sums over all segmentations of words, for all languages at once."""
 
-    def __init__(self, pieces: list[str], chances: np.ndarray | None = None, languages: int = 1):
-        pieces = sorted({p for p in pieces if 0 < len(p) <= LONGEST_PIECE})
-        codes = np.zeros((len(pieces), LONGEST_PIECE), np.uint64)
+    def __init__(self, pieces: list[str], languages: int = 1):
+        pieces = sorted({p for p in pieces if p})
+        self.n, self.longest = len(pieces), max(map(len, pieces), default=1)
+        # Every beginning of a piece has a hash, so that a search ends where no piece goes on.
+        known: dict[int, int] = {}
         for k, p in enumerate(pieces):
-            codes[k, :len(p)] = [*map(ord, p)]
-        lengths, hashes = np.array([*map(len, pieces)]), np.zeros(len(pieces), np.uint64)
-        for n, h in enumerate(_rolled(codes, LONGEST_PIECE), 1):
-            hashes[lengths == n] = h[lengths == n, 0]
-        order = np.argsort(hashes)
-        self.hashes, self.n, self.singles = hashes[order], len(pieces), None
-        # Two more rows: a character outside the vocabulary, and no piece at all.
-        self.chances = chances if chances is not None else np.vstack([np.full((self.n, languages), 1 / max(self.n, 1)), np.full((1, languages), UNSEEN), np.zeros((1, languages))])
-
-    def _pieces(self, words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+            h = 0
+            for ch in p:
+                h = self._longer(h, ord(ch))
+                known.setdefault(h, -1)
+            known[h] = k
+        self.hashes = np.array(sorted(known) or [0], np.uint64)
+        self.piece = np.array([known.get(h, -1) for h in self.hashes.tolist()])
+        # One more row for a character outside the vocabulary.
+        self.chances = np.vstack([np.full((self.n, languages), 1 / max(self.n, 1)), np.full((1, languages), UNSEEN)])
+
+    @staticmethod
+    def _longer(h, code):
+        """Hash of a string that is longer by one character; for numbers and arrays."""
+        if isinstance(h, int):
+            return (h * 0x9E3779B97F4A7C15 + code + 1) % (1 << 64)
+        return h * np.uint64(0x9E3779B97F4A7C15) + code + np.uint64(1)
+
+    def _found(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(end, length, word, piece) of all pieces in the words, by end and length."""
+        text = "".join(START + w for w in words)
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
         lengths = np.array([len(w) + 1 for w in words])
-        codes = np.zeros((len(words), LONGEST_WORD + 1), np.uint64)
-        for k, w in enumerate(words):
-            codes[k, :len(w) + 1] = [*map(ord, START + w)]
-        found = []
-        for n, h in enumerate(_rolled(codes, LONGEST_PIECE)):
-            at = np.minimum(np.searchsorted(self.hashes, h), max(self.n - 1, 0))
-            hit = self.hashes[at] == h if self.n else np.zeros(h.shape, bool)
-            found.append(np.where(hit, at, self.n + (n > 0)))
-        return found, lengths
-
-    def _forward(self, found: list[np.ndarray], rows: int) -> np.ndarray:
-        sums = np.zeros((LONGEST_WORD + 2, rows, self.chances.shape[1]))
+        word = np.repeat(np.arange(len(words)), lengths)
+        start = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        at, h, rows = np.arange(len(codes)), np.zeros(len(codes), np.uint64), []
+        for n in range(self.longest):
+            h = self._longer(h, codes[at + n])
+            place = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
+            known = self.hashes[place] == h
+            piece = np.where(known, self.piece[place], -1)
+            if n == 0:
+                piece[piece < 0] = self.n
+            hit = piece >= 0
+            rows.append((start[at[hit]] + n + 1, np.full(int(hit.sum()), n + 1), word[at[hit]], piece[hit]))
+            alive = known & (start[at] + n + 1 < lengths[word[at]])
+            at, h = at[alive], h[alive]
+        end, length, word, piece = (np.concatenate(x) for x in zip(*rows, strict=True))
+        order = np.lexsort((length, end))
+        return end[order], length[order], word[order], piece[order]
+
+    def _batches(self, words: list[str]) -> Iterator[np.ndarray]:
+        """Numbers of the words up to ``LONG_WORD`` characters, in parts of about equal length."""
+        lengths = np.array([len(w) for w in words], np.int64)
+        order, size = np.argsort(lengths, kind="stable"), max(16, min(4096, 200_000 // self.chances.shape[1]))
+        short = order[:np.searchsorted(lengths[order], LONG_WORD, "right")]
+        yield from (short[k:k + size] for k in range(0, len(short), size))
+
+    def _forward(self, words: list[str]) -> tuple[np.ndarray, tuple[np.ndarray, ...], np.ndarray]:
+        """Sums by end and word, the pieces found, and where those with the same end and length begin."""
+        end, length, word, piece = found = self._found(words)
+        sums = np.zeros((int(end.max()) + 1, len(words), self.chances.shape[1]))
+        sums[0] = 1
+        cuts = np.concatenate([[0], np.flatnonzero((np.diff(end) != 0) | (np.diff(length) != 0)) + 1, [len(end)]])
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            sums[end[a], word[a:b]] += sums[end[a] - length[a], word[a:b]] * self.chances[piece[a:b]]
+        return sums, found, cuts
+
+    def _alone(self, word: str) -> np.ndarray:
+        """Log probability of one long word; only the sums that a piece can reach are kept, scaled against underflow."""
+        end, length, _, piece = self._found([word])
+        sums, scale = np.zeros((self.longest + 1, self.chances.shape[1])), 0.0
         sums[0] = 1
-        for end in range(1, LONGEST_WORD + 2):
-            for n in range(1, min(end, LONGEST_PIECE) + 1):
-                sums[end] += sums[end - n] * self.chances[found[n - 1][:, end - n]]
-        return sums
+        cuts = np.searchsorted(end, np.arange(1, len(word) + 3)).tolist()
+        for at, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True), 1):
+            now = (sums[(at - length[a:b]) % len(sums)] * self.chances[piece[a:b]]).sum(axis=0)
+            sums[at % len(sums)] = now
+            if at % 16 == 0:
+                most = np.maximum(now, 1e-300)  # each language has a scale of its own
+                sums /= most
+                scale = scale + np.log(most)
+        return np.log(sums[(len(word) + 1) % len(sums)] + 1e-300) + scale
 
     def score(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
-        out = []
-        for k in range(0, len(words), 4096):
-            found, lengths = self._pieces(words[k:k + 4096])
-            out.append(np.log(self._forward(found, len(lengths))[lengths, np.arange(len(lengths))] + 1e-300))
-        return np.concatenate(out) if out else np.zeros((0, self.chances.shape[1]))
+        out = np.zeros((len(words), self.chances.shape[1]))
+        for part in self._batches(words):
+            own = [words[k] for k in part]
+            out[part] = np.log(self._forward(own)[0][[len(w) + 1 for w in own], np.arange(len(own))] + 1e-300)
+        for k, word in enumerate(words):
+            if len(word) > LONG_WORD:
+                out[k] = self._alone(word)
+        return out
 
     def learn(self, words: list[str], counts: np.ndarray) -> None:
         """One round of expectation maximisation; ``counts`` has a row for each word and a column for each language."""
         expected = np.zeros_like(self.chances)
-        for k in range(0, len(words), 4096):
-            found, lengths = self._pieces(words[k:k + 4096])
-            rows, weight = np.arange(len(lengths)), counts[k:k + 4096]
-            ahead = self._forward(found, len(lengths))
-            weight = weight / np.maximum(ahead[lengths, rows], 1e-300)
+        for part in self._batches(words):
+            own = [words[k] for k in part]
+            ahead, (end, length, word, piece), cuts = self._forward(own)
+            last, rows = np.array([len(w) + 1 for w in own]), np.arange(len(own))
             back = np.zeros_like(ahead)
-            for start in range(LONGEST_WORD + 1, -1, -1):
-                back[start][lengths == start] = weight[lengths == start]
-                for n in range(1, min(LONGEST_PIECE, LONGEST_WORD + 1 - start) + 1):
-                    piece = found[n - 1][:, start]
-                    part = self.chances[piece] * back[start + n]
-                    back[start] += part
-                    for language in range(part.shape[1]):
-                        expected[:, language] += np.bincount(piece, ahead[start][:, language] * part[:, language], len(expected))
+            back[last, rows] = counts[part] / np.maximum(ahead[last, rows], 1e-300)
+            for a, b in zip(cuts[-2::-1].tolist(), cuts[:0:-1].tolist(), strict=True):
+                back[end[a] - length[a], word[a:b]] += back[end[a], word[a:b]] * self.chances[piece[a:b]]
+            shares = ahead[end - length, word] * self.chances[piece] * back[end, word]
+            for language in range(shares.shape[1]):
+                expected[:, language] += np.bincount(piece, shares[:, language], len(expected))
         seen = expected[:self.n] + 0.01
         self.chances[:self.n] = seen / seen.sum(axis=0)
 
 
 def fit(docs: DataFrame, pieces: list[str], id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> tuple[list[str], Segmenter]:
-    """Languages and their models, from at most ``MOST_DOCUMENTS`` rows a language with the smallest id hashes."""
-    known = docs.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).select(F.col(id_col).alias("known"), F.col(label_col).alias("language"))
-    common = known.groupBy("language").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "language").limit(MOST_LANGUAGES)
-    first = Window.partitionBy("language").orderBy(F.xxhash64("known"), "known")
-    sample = known.join(F.broadcast(common.select("language")), "language").withColumn("place", F.row_number().over(first)).where(F.col("place") <= MOST_DOCUMENTS)
-    texts = docs.select(id_col, text_col).join(F.broadcast(sample), F.col(id_col) == F.col("known"))
+    """Languages and their models, from at most ``MOST_DOCUMENTS`` rows of each language, chosen by a hash of id and text."""
+    known = docs.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).select(
+        F.col(label_col).alias("language"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("order"))
+    first = Window.partitionBy("language").orderBy("order", "text")  # each task cuts its own rows down before they are shuffled
+    texts = known.withColumn("place", F.row_number().over(first)).where(F.col("place") <= MOST_DOCUMENTS)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([words_of(t) for t in batch.column(1).to_pylist()], pa.list_(pa.string()))], ["language", "words"])
 
-    rows = texts.select("language", text_col).mapInArrow(split, "language string, words array<string>").select(
+    rows = texts.select("language", "text").mapInArrow(split, "language string, words array<string>").select(
         "language", F.explode("words").alias("word")).groupBy("language", "word").agg(F.count(F.lit(1)).alias("n")).collect()
     languages, words = sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
     place, column = {w: k for k, w in enumerate(words)}, {x: k for k, x in enumerate(languages)}
@@ -138,7 +173,7 @@ def identify(docs: DataFrame, languages: list[str], model: Segmenter, id_col: st
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, places, table = shared.value, {}, np.zeros((1 << 16, max(len(languages), 1)), np.float32)
+        model, places, table, held = shared.value, {}, np.zeros((1 << 12, max(len(languages), 1)), np.float32), 0
         for batch in batches:
             names, scores = [], []
             for text in batch.column(1).to_pylist():
@@ -147,10 +182,11 @@ def identify(docs: DataFrame, languages: list[str], model: Segmenter, id_col: st
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                if len(places) > REMEMBER:
+                if held > REMEMBER:
                     places.clear()
+                    held = 0
                 if new := [*{*words}.difference(places)]:
-                    at = len(places)
+                    at, held = len(places), held + sum(map(len, new)) + len(new) * (150 + 8 * len(languages))
                     while at + len(new) > len(table):
                         table = np.concatenate([table, np.zeros_like(table)])
                     table[at:at + len(new)] = model.score(new)
