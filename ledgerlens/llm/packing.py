@@ -5,6 +5,7 @@ piece is shorter than a sequence. The lengths of those pieces form a histogram
 of at most ``CLASSES`` size classes, whatever the size of the corpus. A linear
 program chooses how often to use each pattern (a multiset of classes that fits
 one sequence); a knapsack dynamic program prices new patterns until none helps.
+Short neighbours are joined first, so that rounding lengths up wastes little.
 Rounded-down pattern counts are then handed out to the ranked pieces of each
 class, and the few pieces left are packed largest first. Pieces that stand near
 each other in the input share a sequence, and the sequences keep its order.
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .common import staged
 
@@ -173,6 +175,38 @@ def pattern_plan(demand: dict[int, int], room: int = CLASSES, gap: float = 2e-3,
     return plan
 
 
+def bundles(lengths: np.ndarray, unit: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first piece, offset in the bundle, total length) for each piece; the total stands at a bundle's first piece only.
+
+    Neighbouring short pieces join until their total is a little below a multiple
+    of ``unit``, so that rounding it up costs under 1%.
+    """
+    first, inner, total, at = np.arange(len(lengths)), np.zeros(len(lengths), np.int64), lengths.astype(np.int64), -1
+    for k in np.flatnonzero(lengths < most).tolist():
+        if at >= 0 and total[at] + lengths[k] <= most:
+            first[k], inner[k] = at, total[at]
+            total[at] += lengths[k]
+        else:
+            at = k
+        if -total[at] % unit * 128 <= total[at]:
+            at = -1
+    return first, inner, total
+
+
+def _bundled(pieces: DataFrame, unit: int, most: int) -> DataFrame:
+    """``pieces`` with the number of their bundle, their offset in it and its length."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number = batch.column(batch.num_columns - 1).to_numpy()
+            first, inner, total = bundles(batch.column(batch.schema.names.index("length")).to_numpy(), unit, most)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, (number[first], inner, total))], [*batch.schema.names, "_bundle", "_inner", "_total"])
+
+    rows = pieces.select("*", F.monotonically_increasing_id().alias("_piece"))
+    schema = T.StructType([*rows.schema, *(T.StructField(c, T.LongType()) for c in ("_bundle", "_inner", "_total"))])
+    return rows.mapInArrow(add, schema)
+
+
 def assign_sequences(pieces: DataFrame, length: int = SEQUENCE, order: tuple[str, str] | None = None) -> DataFrame:
     """``pieces`` (a column ``length`` of 1 to ``length`` tokens) with sequence_id and offset; other columns stay.
 
@@ -183,7 +217,8 @@ def assign_sequences(pieces: DataFrame, length: int = SEQUENCE, order: tuple[str
     class that holds a third of all pieces is still ranked by many tasks.
     """
     spark, unit = pieces.sparkSession, length // CLASSES
-    rows = staged(pieces.select("*", F.monotonically_increasing_id().alias("_piece")), "pieces")
+    bundled = staged(_bundled(pieces, unit, length // 2), "pieces")
+    rows = bundled.where("_bundle = _piece").withColumn("length", F.col("_total"))  # a bundle is packed like one piece
     part, at = map(F.col, order) if order else (F.shiftright("_piece", 33), F.col("_piece"))
     sized = rows.select("_piece", "length", F.ceil(F.col("length") / unit).cast("int").alias("size"), part.alias("part"), at.alias("at"))
     counts = staged(sized.groupBy("size", "part").agg(F.count(F.lit(1)).alias("n")), "lengths")
@@ -213,7 +248,8 @@ def assign_sequences(pieces: DataFrame, length: int = SEQUENCE, order: tuple[str
         "packed", F.monotonically_increasing_id().alias("sequence_id")), "numbers")
     inside = Window.partitionBy("packed").orderBy(F.desc("length"), "_piece").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.select("_piece", "packed", F.coalesce(F.sum("length").over(inside), F.lit(0)).alias("offset")).join(numbers, "packed")
-    return rows.join(placed.select("_piece", "sequence_id", "offset"), "_piece").drop("_piece", *order or ())
+    return bundled.join(placed.select(F.col("_piece").alias("_bundle"), "sequence_id", "offset"), "_bundle").withColumn(
+        "offset", F.col("offset") + F.col("_inner")).drop("_piece", "_bundle", "_inner", "_total", *order or ())
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", stored_order: bool = False) -> DataFrame:
