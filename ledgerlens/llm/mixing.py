@@ -13,6 +13,7 @@ document is placed exactly once.
 from __future__ import annotations
 
 from bisect import bisect_left
+from heapq import heappop, heappush
 from math import gcd
 
 from pyspark.sql import DataFrame, Window
@@ -27,9 +28,15 @@ BLOCK_CHARS, BUCKETS = 1 << 16, 4096
 def cycle(parts: dict[int, int]) -> dict[int, list[int]]:
     """Slots of each source's blocks within one cycle, by earliest deadline among released blocks."""
     total, slots = sum(parts.values()), {k: [] for k in parts}
+    waiting, ready = [(0, k) for k in sorted(parts)], []  # next blocks by release and, once released, by deadline
     for t in range(total):
-        ready = [(-(-(len(slots[k]) + 1) * total // e), k) for k, e in parts.items() if len(slots[k]) < e and len(slots[k]) * total // e <= t]
-        slots[min(ready)[1]].append(t)
+        while waiting and waiting[0][0] <= t:
+            k = heappop(waiting)[1]
+            heappush(ready, (-(-(len(slots[k]) + 1) * total // parts[k]), k))
+        k = heappop(ready)[1]
+        slots[k].append(t)
+        if len(slots[k]) < parts[k]:
+            heappush(waiting, (len(slots[k]) * total // parts[k], k))
     return slots
 
 
@@ -52,7 +59,7 @@ def schedule(parts: dict[int, int], blocks: dict[int, int]) -> list[tuple[int, i
 
 
 def tempered_parts(docs: DataFrame, source_col: str = "source", size_col: str = "size", exponent: float = 0.5,
-                   total: int = 1000, most: int = 64) -> tuple[dict[str | None, int], int]:
+                   total: int = 1000, most: int = 1024) -> tuple[dict[str | None, int], int]:
     """Target parts per source in proportion to a power of its size, and those of all other sources together.
 
     An exponent below 1 raises small sources. Null is a source like any other. The
@@ -62,6 +69,7 @@ def tempered_parts(docs: DataFrame, source_col: str = "source", size_col: str =
     size = F.greatest(F.coalesce(F.sum(size_col), F.lit(0)).cast("double"), F.lit(1.0))
     weights = staged(docs.groupBy(F.col(source_col).alias("source")).agg(F.pow(size, F.lit(exponent)).alias("weight")), "source-weights")
     largest = {r[0]: r[1] for r in weights.orderBy(F.desc("weight"), "source").limit(most).collect()}
+    total = max(total, 4 * len(largest))  # fine enough for many small sources
     everything, n = weights.agg(F.sum("weight"), F.count(F.lit(1))).first()
     others = everything - sum(largest.values()) if n > most else 0.0
     return {k: max(1, round(total * w / everything)) for k, w in largest.items()}, max(1, round(total * others / (everything or 1)))

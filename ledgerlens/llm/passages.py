@@ -1,7 +1,7 @@
 """Removal of passages that repeat across documents, by hashed runs of consecutive sentences.
 
-From every sentence, and up to every sentence, the shortest run with enough
-words is hashed. Runs found more than once are repeats; sentences inside a
+From every sentence, and up to every sentence, the shortest run of two or more
+sentences with enough words is hashed. Runs found more than once are repeats; sentences inside a
 repeat are removed unless it is the first place where the run is found.
 """
 
@@ -29,8 +29,8 @@ def sentences(text: str) -> list[int]:
     return [0, *[m.end() for m in START.finditer(text) if m.end() < len(text)]]
 
 
-def runs(text: str, fewest: int = FEWEST_WORDS) -> list[tuple[int, int, int]]:
-    """(hash, first sentence, end sentence) of the shortest runs with ``fewest`` words, from and up to each sentence."""
+def runs(text: str, fewest: int = FEWEST_WORDS) -> list[tuple[bytes, int, int]]:
+    """(128-bit hash, first sentence, end sentence) of the shortest runs of two or more sentences with ``fewest`` words, from and up to each sentence."""
     import xxhash
 
     starts = sentences(text)
@@ -39,9 +39,10 @@ def runs(text: str, fewest: int = FEWEST_WORDS) -> list[tuple[int, int, int]]:
     ends = np.searchsorted(words, words[:-1] + fewest, "left")  # of the run from each sentence
     firsts = np.searchsorted(words, words[1:] - fewest, "right") - 1  # of the run up to each sentence
     n = len(parts)
+    ends, firsts = np.maximum(ends, np.arange(n) + 2), np.minimum(firsts, np.arange(n) - 1)
     spans = {(a, b) for a, b in enumerate(ends.tolist()) if b <= n} | {(a, b) for b, a in enumerate(firsts.tolist(), 1) if a >= 0}
     joined = [b" ".join(p) for p in parts]
-    return [(xxhash.xxh64_intdigest(b" ".join(filter(None, joined[a:b]))) - (1 << 63), a, b) for a, b in sorted(spans)]
+    return [(xxhash.xxh3_128_digest(b" ".join(filter(None, joined[a:b]))), a, b) for a, b in sorted(spans)]
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -57,13 +58,13 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             if rows:
                 of, *columns = zip(*rows, strict=True)
                 of = pa.array(of)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), pa.array(columns[0]),
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), pa.array(columns[0], pa.binary()),
                                                   pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32())], ["id", "copy", "hash", "first", "end"])
 
     text = text_or_empty(text_col)
     kind = docs.schema[id_col].dataType.simpleString()
     places = staged(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("copy"), text.alias("text")).mapInArrow(
-        hashed, f"id {kind}, copy long, hash long, first int, end int"), "runs")
+        hashed, f"id {kind}, copy long, hash binary, first int, end int"), "runs")
     least = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "copy", "first")).alias("least")
     twice = staged(places.groupBy("hash").agg(least, F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", "least"), "repeated")
     later = places.join(twice.hint("merge"), "hash").where(~F.struct("id", "copy", "first").eqNullSafe(F.struct("least.id", "least.copy", "least.first")))
