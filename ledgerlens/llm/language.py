@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ MOST_DOCUMENTS = 200
 #: Characters of words that are summed many at a time. Longer ones are summed alone, and not learned from.
 LONG_WORD = 40
 ROUNDS, UNSEEN = 3, 1e-6
+#: Words of texts whose new words are scored at the same time.
+TOGETHER = 200_000
 #: Bytes, about, that a task uses to remember the scores of words it has seen.
 REMEMBER = 150_000_000
 WORD, START = re.compile(r"[^\W\d_]+"), "▁"
@@ -172,29 +175,40 @@ def identify(docs: DataFrame, languages: list[str], model: Segmenter, id_col: st
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def grouped(texts: pa.Array) -> Iterator[list[list[str]]]:
+        """Words of the texts, many short texts at a time."""
+        group, size = [], 0
+        for text in texts:
+            group.append(words_of(text.as_py() or ""))
+            size += len(group[-1])
+            if size > TOGETHER:
+                yield group
+                group, size = [], 0
+        yield group
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, places, table, held = shared.value, {}, np.zeros((1 << 12, max(len(languages), 1)), np.float32), 0
         for batch in batches:
             names, scores = [], []
-            for text in batch.column(1).to_pylist():
-                words = words_of(text or "")
-                if not words or not languages:
-                    names.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
+            for group in grouped(batch.column(1)):
                 if held > REMEMBER:
                     places.clear()
                     held = 0
-                if new := [*{*words}.difference(places)]:
+                if languages and (new := [*set(chain.from_iterable(group)).difference(places)]):
                     at, held = len(places), held + sum(map(len, new)) + len(new) * (150 + 8 * len(languages))
                     while at + len(new) > len(table):
                         table = np.concatenate([table, np.zeros_like(table)])
                     table[at:at + len(new)] = model.score(new)
                     places.update(zip(new, range(at, at + len(new)), strict=True))
-                total = table[np.fromiter(map(places.__getitem__, words), np.int64, len(words))].sum(axis=0, dtype=np.float64)
-                best = int(total.argmax())
-                names.append(languages[best])
-                scores.append(float(1 / np.exp(total - total[best]).sum()))
+                for words in group:
+                    if not words or not languages:
+                        names.append(UNKNOWN)
+                        scores.append(0.0)
+                        continue
+                    total = table[np.fromiter(map(places.__getitem__, words), np.int64, len(words))].sum(axis=0, dtype=np.float64)
+                    best = int(total.argmax())
+                    names.append(languages[best])
+                    scores.append(float(1 / np.exp(total - total[best]).sum()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], [id_col, "lang_pred", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
