@@ -1,7 +1,7 @@
 """Structured Streaming forms of the login and transaction monitors.
 
-Each operator takes a streaming DataFrame and returns a streaming DataFrame;
-:mod:`ledgerlens.streaming.sinks` writes them with checkpoints, so a stopped
+Each operator takes a streaming DataFrame and returns a stream that
+:mod:`ledgerlens.streaming.sinks` writes with checkpoints, so a stopped
 job resumes where it left off. State is kept per key and pruned behind the
 watermark, so it stays bounded by the watermark delay, never by history.
 
@@ -17,11 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.columns import micros
+from ..operators.linkage import running_totals
+from .sinks import Kept, StatefulStream
 
 MICROS_PER_MS = 1000
 
@@ -125,43 +127,27 @@ def stream_bursts(stream: DataFrame, key: str, time_col: str, k: int = 3, minute
 
 
 def stream_running_totals(stream: DataFrame, key: str, time_col: str, amount: str, tie: str,
-                          delay: str = "7 days", out_col: str = "running_amount") -> DataFrame:
+                          delay: str = "7 days", out_col: str = "running_amount") -> StatefulStream:
     """Running sum per key in (time, amount, tie) order, each row emitted once the watermark passes it.
 
-    State per key is the emitted total so far and the rows not yet behind the
-    watermark; an event-time timeout on the earliest buffered time wakes the
-    key when the watermark moves past it, even without new rows.
+    The watermark is the latest time of earlier micro-batches minus ``delay``;
+    rows that arrive behind it are dropped. Kept are the rows not yet behind
+    it, the latest one always among them, and the emitted total of each key.
     """
-    key_type = stream.schema[key].dataType.simpleString()
-    tie_type = stream.schema[tie].dataType.simpleString()
-    staged = stream.withWatermark(time_col, delay).select(
-        key, time_col, micros(time_col).alias("_us"), F.col(amount).cast("double").alias("_amt"), tie)
-    out_schema = f"{tie} {tie_type}, {key} {key_type}, {out_col} double"
-    state_schema = f"total double, us array<long>, amt array<double>, ties array<{tie_type}>"
-    dtypes = {"_us": "int64", "_amt": "float64", tie: _pandas_type(tie_type)}
 
-    def update(key_value: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            total, us, amt, ties = state.get
-            pending = pd.DataFrame({"_us": list(us), "_amt": list(amt), tie: list(ties)}).astype(dtypes)
-        else:
-            total, pending = 0.0, _empty(dtypes)
-        parts = [pending] + [pdf[["_us", "_amt", tie]].astype(dtypes) for pdf in batches]
-        pending = pd.concat(parts, ignore_index=True)
-        wm_us = state.getCurrentWatermarkMs() * MICROS_PER_MS
-        ready = pending[pending["_us"] < wm_us].sort_values(["_us", "_amt", tie])
-        rest = pending[pending["_us"] >= wm_us]
-        running = total + ready["_amt"].cumsum().to_numpy()
-        if len(ready):
-            total = float(running[-1])
-        state.update((total, rest["_us"].tolist(), rest["_amt"].tolist(), rest[tie].tolist()))
-        if len(rest):
-            state.setTimeoutTimestamp(int(rest["_us"].min() // MICROS_PER_MS) + 1)
-        if len(ready):
-            yield pd.DataFrame({tie: ready[tie].to_numpy(), key: [key_value[0]] * len(ready), out_col: running})
+    def step(rows: DataFrame, kept: Kept) -> DataFrame:
+        new = rows.select(key, time_col, F.col(amount).cast("double").alias("_amt"), tie)
+        waiting = kept.last("waiting", new)
+        totals = kept.last("totals", new.select(key, F.col("_amt").alias("_total")))
+        watermark = waiting.agg((F.max(time_col) - F.expr(f"INTERVAL {delay}")).alias("w")).select(micros("w")).first()[0]
+        passed = micros(time_col) < F.lit(watermark if watermark is not None else -2 ** 63)
+        kept.keep("waiting", waiting.unionByName(new).where(~passed))
+        ready = waiting.where(passed)
+        kept.keep("totals", totals.unionByName(ready.select(key, F.col("_amt").alias("_total"))).groupBy(key).agg(F.sum("_total").alias("_total")))
+        ran = running_totals(ready, key, [time_col, "_amt", tie], "_amt", out_col)
+        return ran.join(totals, key, "left").select(tie, key, (F.coalesce("_total", F.lit(0.0)) + F.col(out_col)).alias(out_col))
 
-    return staged.groupBy(key).applyInPandasWithState(
-        update, out_schema, state_schema, "Append", GroupStateTimeout.EventTimeTimeout)
+    return StatefulStream(stream, step)
 
 
 def hourly_counts(stream: DataFrame, key: str, time_col: str, more_than: int = 5, delay: str = "7 days",
@@ -200,11 +186,12 @@ def close_running_totals(source: DataFrame, emitted: DataFrame, key: str, time_c
     Buffered rows are the source rows missing from the output; they all come
     after the key's emitted rows in (time, amount, tie) order, because rows
     are emitted in that order once the watermark passes them and later rows
-    arrive at or after the watermark.
+    arrive at or after the watermark. Columns that the sink has added to the
+    output, such as the number of the micro-batch, are null.
     """
     pending = source.join(emitted.select(tie), tie, "left_anti")
     last = emitted.join(source.select(tie, time_col, amount), tie).groupBy(key).agg(
         F.max_by(out_col, F.struct(time_col, amount, tie)).alias("_base"))
-    w = Window.partitionBy(key).orderBy(time_col, amount, tie).rowsBetween(Window.unboundedPreceding, 0)
-    return pending.join(last, key, "left").select(
-        tie, key, (F.coalesce(F.col("_base"), F.lit(0.0)) + F.sum(F.col(amount).cast("double")).over(w)).alias(out_col))
+    ran = running_totals(pending, key, [time_col, amount, tie], amount, out_col)
+    added = [F.lit(None).cast(f.dataType).alias(f.name) for f in emitted.schema if f.name not in (tie, key, out_col)]
+    return ran.join(last, key, "left").select(tie, key, (F.coalesce("_base", F.lit(0.0)) + F.col(out_col)).alias(out_col), *added)

@@ -119,3 +119,17 @@ def test_login_ingest_drops_only_repeats(spark, scratch):
     got = spark.read.parquet(sink)
     assert got.count() == len({r[0] for r in rows})
     assert sorted(got.collect()) == sorted(set(spark.createDataFrame(rows, LOGIN_SCHEMA).collect()))
+
+
+def test_cost_of_keyed_streams_does_not_grow_with_the_keys(spark, scratch):
+    """Many users with one row each: two micro-batches end soon, since no user costs a call of its own."""
+    rows = spark.range(60_000).select(
+        F.col("id").alias("txn_id"), F.col("id").alias("user_id"), F.timestamp_seconds(F.lit(1_738_000_000) + F.col("id") * 60).alias("txn_ts"),
+        F.lit(5.0).alias("amount"), F.timestamp_seconds(F.lit(1_738_000_000) + F.col("id") * 60).alias("ingest_ts"))
+    for part in ("txn_id < 50000", "txn_id >= 50000"):
+        rows.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    stream = spark.readStream.schema(TX_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landing")
+    for name, q in {"totals": append_to_table(ops.stream_running_totals(stream, "user_id", "txn_ts", "amount", "txn_id"), f"{scratch}/totals", f"{scratch}/ck-totals")}.items():
+        assert q.awaitTermination(60), f"{name} takes too long"
+        assert q.exception() is None
+    assert spark.read.parquet(f"{scratch}/totals").count() == 50_000 - 7 * 24 * 60 - 1
