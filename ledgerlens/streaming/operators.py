@@ -22,21 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.columns import micros
-from ..operators.linkage import running_totals
+from ..operators.linkage import running_totals, top_k_per_key
 from .sinks import Kept, StatefulStream
 
 MICROS_PER_MS = 1000
 
 
-def _empty(col_types: dict[str, str]) -> pd.DataFrame:
-    """An empty frame with fixed dtypes, so that concatenation never widens ids to floats."""
-    return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in col_types.items()})
-
-
-def _pandas_type(spark_type: str) -> str:
-    return {"bigint": "int64", "int": "int32", "double": "float64"}.get(spark_type, "object")
-
-
 def dedupe_by_key(stream: DataFrame, key: str, arrival_col: str, delay: str = "1 day") -> DataFrame:
     """Drop redelivered rows: a key seen before (within the arrival-time watermark) is dropped.
 
@@ -48,38 +39,21 @@ def dedupe_by_key(stream: DataFrame, key: str, arrival_col: str, delay: str = "1
     return stream.withWatermark(arrival_col, delay).dropDuplicatesWithinWatermark([key])
 
 
-def stream_top_k(stream: DataFrame, key: str, score: str, tie: str, k: int = 2) -> DataFrame:
+def stream_top_k(stream: DataFrame, key: str, score: str, tie: str, k: int = 2) -> StatefulStream:
     """Per key, the k highest scores (ties by ``tie``) as the table stands after each micro-batch.
 
-    Update mode: a key's current top k is emitted whenever the key receives
-    rows, tagged with a per-key version; the latest version per key is the
-    answer (see :func:`latest_versions`). State is k (score, tie) pairs.
+    A key's current top k is emitted whenever the key receives rows, tagged
+    with a version that grows with each micro-batch; the latest version per
+    key is the answer (see :func:`latest_versions`). Kept are k rows per key.
     """
-    key_type = stream.schema[key].dataType.simpleString()
-    tie_type = stream.schema[tie].dataType.simpleString()
-    out_schema = f"{key} {key_type}, rank int, {tie} {tie_type}, {score} double, version long"
-    state_schema = f"scores array<double>, ties array<{tie_type}>, version long"
-    dtypes = {score: "float64", tie: _pandas_type(tie_type)}
 
-    def update(key_value: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            scores, ties, version = state.get
-            best = pd.DataFrame({score: list(scores), tie: list(ties)}).astype(dtypes)
-        else:
-            best, version = _empty(dtypes), 0
-        for pdf in batches:
-            # Keep at most k rows per chunk, so a busy key never holds its whole batch.
-            chunk = pdf[[score, tie]].astype(dtypes)
-            best = pd.concat([best, chunk]).sort_values([score, tie], ascending=[False, True]).head(k)
-        version += 1
-        state.update((best[score].tolist(), best[tie].tolist(), version))
-        yield pd.DataFrame({
-            key: [key_value[0]] * len(best), "rank": np.arange(1, len(best) + 1, dtype=np.int32),
-            tie: best[tie].to_numpy(), score: best[score].to_numpy(), "version": [version] * len(best),
-        })
-
-    return stream.select(key, score, tie).groupBy(key).applyInPandasWithState(
-        update, out_schema, state_schema, "Update", GroupStateTimeout.NoTimeout)
+    def step(rows: DataFrame, kept: Kept) -> DataFrame:
+        new = rows.select(key, tie, F.col(score).cast("double").alias(score))
+        known = kept.last("best", new).select(new.columns)
+        best = kept.keep("best", top_k_per_key(known.unionByName(new), key, score, tie, k))
+        return best.join(new.select(key).distinct(), key, "left_semi").withColumn("version", F.lit(kept.batch_id + 1).cast("long"))
+
+    return StatefulStream(stream, step)
 
 
 def latest_versions(updates: DataFrame, key: str, version: str = "version") -> DataFrame:

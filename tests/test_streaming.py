@@ -129,7 +129,9 @@ def test_cost_of_keyed_streams_does_not_grow_with_the_keys(spark, scratch):
     for part in ("txn_id < 50000", "txn_id >= 50000"):
         rows.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
     stream = spark.readStream.schema(TX_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landing")
-    for name, q in {"totals": append_to_table(ops.stream_running_totals(stream, "user_id", "txn_ts", "amount", "txn_id"), f"{scratch}/totals", f"{scratch}/ck-totals")}.items():
+    for name, q in {"top": append_updates(ops.stream_top_k(stream, "user_id", "amount", "txn_id", 2), f"{scratch}/top", f"{scratch}/ck-top"),
+                    "totals": append_to_table(ops.stream_running_totals(stream, "user_id", "txn_ts", "amount", "txn_id"), f"{scratch}/totals", f"{scratch}/ck-totals")}.items():
         assert q.awaitTermination(60), f"{name} takes too long"
         assert q.exception() is None
+    assert spark.read.parquet(f"{scratch}/top").count() == 60_000
     assert spark.read.parquet(f"{scratch}/totals").count() == 50_000 - 7 * 24 * 60 - 1
