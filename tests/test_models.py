@@ -2,7 +2,9 @@
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,3 +164,22 @@ def test_policy_report_query(spark, sf001, growth_run):
     assert rep["risk_guardrail_ok"] == (rep["mean_risk"] <= 0.08)
     assert rep["bonus_guardrail_ok"] == (rep["mean_bonus_cost"] <= 0.5)
     assert sum(v for v in rep["arm_shares"].asDict().values() if v is not None) == pytest.approx(1.0)
+
+
+def test_forest_scoring_needs_little_memory():
+    """A tree of one split, many times: the memory doesn't grow with rows times trees."""
+    trees = np.ones((200, 1), np.int64)
+    forest = models.IsolationForestModel(["a"], trees * [0, -1, -1], trees * [0.0, 0.0, 0.0], trees * [1, 0, 0], trees * [2, 0, 0], trees * [0.0, 1.0, 2.0], 4, 1)
+    rows = np.where(np.arange(20_000) % 2, 1.0, -1.0)[:, None]
+    tracemalloc.start()
+    scores = forest.scores(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
+    assert scores[0] > scores[1] and len(set(scores.round(12))) == 2
+
+
+def test_points_are_sent_to_few_tiles():
+    assert metrics.tile_count(300_000) == 16
+    assert metrics.tile_count(5_000) == 3
+    assert metrics.tile_count(2_000_000) * 20_000 >= 2_000_000
