@@ -193,16 +193,15 @@ def bundles(lengths: np.ndarray, unit: int, most: int) -> tuple[np.ndarray, np.n
     return first, inner, total
 
 
-def _bundled(pieces: DataFrame, unit: int, most: int) -> DataFrame:
-    """``pieces`` with the number of their bundle, their offset in it and its length."""
+def _bundled(rows: DataFrame, unit: int, most: int) -> DataFrame:
+    """``rows`` (columns _piece and length) with the number of their bundle, their offset in it and its length."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            number = batch.column(batch.num_columns - 1).to_numpy()
+            number = batch.column(batch.schema.names.index("_piece")).to_numpy()
             first, inner, total = bundles(batch.column(batch.schema.names.index("length")).to_numpy(), unit, most)
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, (number[first], inner, total))], [*batch.schema.names, "_bundle", "_inner", "_total"])
 
-    rows = pieces.select("*", F.monotonically_increasing_id().alias("_piece"))
     schema = T.StructType([*rows.schema, *(T.StructField(c, T.LongType()) for c in ("_bundle", "_inner", "_total"))])
     return rows.mapInArrow(add, schema)
 
@@ -217,10 +216,12 @@ def assign_sequences(pieces: DataFrame, length: int = SEQUENCE, order: tuple[str
     class that holds a third of all pieces is still ranked by many tasks.
     """
     spark, unit = pieces.sparkSession, length // CLASSES
-    bundled = staged(_bundled(pieces, unit, length // 2), "pieces")
-    rows = bundled.where("_bundle = _piece").withColumn("length", F.col("_total"))  # a bundle is packed like one piece
+    rows = staged(pieces.select("*", F.monotonically_increasing_id().alias("_piece")), "pieces")
     part, at = map(F.col, order) if order else (F.shiftright("_piece", 33), F.col("_piece"))
-    sized = rows.select("_piece", "length", F.ceil(F.col("length") / unit).cast("int").alias("size"), part.alias("part"), at.alias("at"))
+    # Only lengths and places are packed; the token ids wait in the stored table.
+    bundled = staged(_bundled(rows.select("_piece", "length", part.alias("part"), at.alias("at")), unit, length // 2), "bundles")
+    sized = bundled.where("_bundle = _piece").select(  # a bundle is packed like one piece
+        "_piece", F.col("_total").alias("length"), F.ceil(F.col("_total") / unit).cast("int").alias("size"), "part", "at")
     counts = staged(sized.groupBy("size", "part").agg(F.count(F.lit(1)).alias("n")), "lengths")
     plan = pattern_plan({r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()})
     cells, sequences, used = [], 0, {}
@@ -248,8 +249,9 @@ def assign_sequences(pieces: DataFrame, length: int = SEQUENCE, order: tuple[str
         "packed", F.monotonically_increasing_id().alias("sequence_id")), "numbers")
     inside = Window.partitionBy("packed").orderBy(F.desc("length"), "_piece").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.select("_piece", "packed", F.coalesce(F.sum("length").over(inside), F.lit(0)).alias("offset")).join(numbers, "packed")
-    return bundled.join(placed.select(F.col("_piece").alias("_bundle"), "sequence_id", "offset"), "_bundle").withColumn(
-        "offset", F.col("offset") + F.col("_inner")).drop("_piece", "_bundle", "_inner", "_total", *order or ())
+    places = bundled.join(placed.select(F.col("_piece").alias("_bundle"), "sequence_id", "offset"), "_bundle").select(
+        "_piece", "sequence_id", (F.col("offset") + F.col("_inner")).alias("offset"))
+    return rows.join(places, "_piece").drop("_piece", *order or ())
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", stored_order: bool = False) -> DataFrame:

@@ -23,3 +23,12 @@ def test_short_pieces_leave_under_two_percent_empty(spark, sizes):
             at += n
         assert at <= 2048
     assert sum(sizes) >= 0.98 * 2048 * (len(places) - 1)
+
+
+def test_token_ids_stay_stored_while_lengths_are_packed(spark, monkeypatch):
+    sent, bundled = [], packing._bundled
+    monkeypatch.setattr(packing, "_bundled", lambda rows, *sizes: sent.extend(rows.columns) or bundled(rows, *sizes))
+    pieces = spark.createDataFrame([(k, 100 + k, bytes(4 * (100 + k))) for k in range(50)], "doc_id long, length long, ids binary")
+    rows = packing.assign_sequences(pieces).collect()
+    assert sorted((r.doc_id, r.length, len(r.ids)) for r in rows) == [(k, 100 + k, 4 * (100 + k)) for k in range(50)]
+    assert "ids" not in sent and "length" in sent
