@@ -13,12 +13,15 @@ each other in the input share a sequence, and the sequences keep its order.
 
 from __future__ import annotations
 
+import itertools
 import os
 import string
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +30,7 @@ from .common import staged
 
 SEQUENCE, CLASSES, END_ID = 2048, 128, 1
 STRETCHES = 64  # parts of the order in which every pattern is used in turn
-PUNCTUATION = string.punctuation.encode()
+TOGETHER = 4 << 20  # bytes of text that are split into words at once
 PIECES = "start long, length long, ids binary, doc_tokens long"
 
 
@@ -39,7 +42,7 @@ class WordEncoder:
     Texts with special-token markers are encoded whole.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 600_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -47,44 +50,68 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for piece, i in vocabulary.items() if piece.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words, purely alphabetic ones many at a time: each of them ends at an end-of-word piece."""
-        halves = {}  # punctuation after a letter is a token of its own
-        for w in words:
-            stem = w.rstrip(PUNCTUATION)
-            if stem and stem != w and stem[-1:].isalpha():
-                halves[w] = stem, w[len(stem):]
-        texts = {w.decode() for half in ({w} if w not in halves else halves[w] for w in words) for w in half if w not in self.known}
-        plain = [t for t in texts if t.isalpha()]
-        for k in range(0, len(plain), 200):
-            part = plain[k:k + 200]
-            ids = self._ids(" ".join(part))
-            ends = (np.flatnonzero(self.last[ids]) + 1) * 4
-            if len(ends) == len(part):
-                texts.difference_update(part)
-                self.known.update(zip(map(str.encode, part), map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())), strict=True))
-        self.known.update((t.encode(), self._ids(t).tobytes()) for t in texts)
-        self.known.update((w, self.known[stem] + self.known[marks]) for w, (stem, marks) in halves.items())
-
-    def encode(self, text: str) -> bytes:
-        if "<|" in text:
-            return self._ids(text).tobytes()
-        words = text.encode().lower().split()
-        if new := set(words).difference(self.known):
-            if len(self.known) > self.remember:
-                self.known.clear()
-                new = set(words)
+        # Most text can be normalized faster outside the tokenizer, which keeps track of every character.
+        self.normalizer, self.tokenizer.normalizer = self.tokenizer.normalizer, None
+
+    def _whole(self, text: str) -> bytes:
+        self.tokenizer.normalizer = self.normalizer  # special tokens are found before a text is normalized
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.tokenizer.normalizer = None
+        return np.array(ids, "<u4").tobytes()
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many at a time if they are letters with or without punctuation after them.
+
+        The letters and the punctuation are a part each, and every part ends at an end-of-word piece.
+        """
+        parts = [1 if w.isalpha() else 2 * w.rstrip(string.punctuation).isalpha() for w in words]
+        others = [w for w, n in zip(words, parts, strict=True) if not n]
+        plain, parts = [w for w, n in zip(words, parts, strict=True) if n], np.array([n for n in parts if n], int)
+        lines = [" ".join(plain[k:k + 200]) for k in range(0, len(plain), 200)]
+        # Python writes a capital sigma differently at the end of a word.
+        lines = [x.lower() if "\u03a3" not in x and unicodedata.is_normalized("NFC", x) else self.normalizer.normalize_str(x) for x in lines]
+        for k, ids in enumerate(self._ids(lines)):
+            part, ends = plain[200 * k:200 * k + 200], (np.flatnonzero(self.last[ids]) + 1) * 4
+            at = parts[200 * k:200 * k + 200].cumsum()
+            if len(ends) == at[-1]:
+                ends = ends[at - 1].tolist()
+                self.known.update(zip(part, map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+            else:
+                others += part
+        self.known.update(zip(others, (x.tobytes() for x in self._ids([*map(self.normalizer.normalize_str, others)])), strict=True))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Token ids of each text; null has none."""
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+        each = words.flatten().dictionary_encode()
+        found = each.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+        if new := [w for w in found if w not in self.known]:
+            if len(self.known) > self.remember:  # frequent words are among those of the present texts
+                self.known = {w: self.known[w] for w in found if w in self.known}
             self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        ids = pa.array([self.known[w] for w in found], pa.large_binary()).take(each.indices)
+        starts = np.frombuffer(ids.buffers()[1], np.int64) if len(ids) else np.zeros(1, np.int64)
+        ends, data = starts[words.offsets.to_numpy()].tolist(), memoryview(ids.buffers()[2] or b"")
+        out = [bytes(data[a:b]) for a, b in itertools.pairwise(ends)]
+        for k in np.flatnonzero(pc.match_substring(texts, "<|").fill_null(False)).tolist():
+            out[k] = self._whole(texts[k].as_py())
+        return out
 
 
 _encoders: dict[str, WordEncoder] = {}
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts, the second column, have about ``TOGETHER`` bytes."""
+    run = pc.binary_length(batch.column(1)).fill_null(0).to_numpy().cumsum(dtype=np.int64) // TOGETHER
+    for a, b in itertools.pairwise([0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(batch)]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                   length: int = SEQUENCE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pieces of at most ``length`` tokens: id, columns to ``keep``, start, length, ids (little-endian 32-bit), doc_tokens.
@@ -95,18 +122,18 @@ def cut_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, WordEncoder(tokenizer))
+        if tokenizer not in _encoders:
+            _encoders[tokenizer] = WordEncoder(tokenizer)
         end = np.array([END_ID], "<u4").tobytes()
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(_runs, batches)):
             rows = []
-            for k, text in enumerate(batch.column(1).to_pylist()):
-                ids = (encoder.encode(text) if text else b"") + end
+            for k, ids in enumerate(_encoders[tokenizer].encode(batch.column(1))):
+                ids += end
                 rows += [(k, at // 4, min(length, (len(ids) - at) // 4), ids[at:at + 4 * length], len(ids) // 4)
                          for at in range(0, len(ids), 4 * length)]
-            if rows:
-                of, *columns = zip(*rows, strict=True)
-                kept = [batch.column(k).take(pa.array(of)) for k in (0, *range(2, 2 + len(keep)))]
-                yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, columns)], [id_col, *keep, "start", "length", "ids", "doc_tokens"])
+            of, *columns = zip(*rows, strict=True)
+            kept = [batch.column(k).take(pa.array(of)) for k in (0, *range(2, 2 + len(keep)))]
+            yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, columns)], [id_col, *keep, "start", "length", "ids", "doc_tokens"])
 
     kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in (id_col, *keep))
     return docs.select(id_col, text_col, *keep).mapInArrow(cut, kinds + PIECES)

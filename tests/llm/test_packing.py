@@ -1,8 +1,11 @@
 """Packing of short pieces leaves little room empty."""
 
+import os
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import packing
@@ -32,3 +35,15 @@ def test_token_ids_stay_stored_while_lengths_are_packed(spark, monkeypatch):
     rows = packing.assign_sequences(pieces).collect()
     assert sorted((r.doc_id, r.length, len(r.ids)) for r in rows) == [(k, 100 + k, 4 * (100 + k)) for k in range(50)]
     assert "ids" not in sent and "length" in sent
+
+
+def test_words_of_any_letters_and_marks_encode_as_in_whole_texts():
+    from tokenizers import Tokenizer
+
+    path, pick = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(2)
+    plain, encoder = Tokenizer.from_file(path), packing.WordEncoder(path, remember=50)
+    letters = "aAbéÉéΣσςİß'.,!$s t\n \u001c9漢가<|>"
+    texts = ["".join(pick.choices(letters, k=pick.randrange(60))) for _ in range(2000)] + ["x <|startoftext|> Y", "", None]
+    for k in range(0, len(texts), 500):
+        for text, ids in zip(texts[k:k + 500], encoder.encode(pa.array(texts[k:k + 500], pa.string())), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
