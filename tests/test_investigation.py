@@ -146,3 +146,16 @@ def test_scenario_probabilities_and_model_comparison(spark, sf001):
                                   "kyc_screen_levenshtein", "fraud_scenario_typing", "wallet_fraud_model"])
 def test_jobs_run_on_odd_rows(spark, odd_dir, name):
     getattr(jobs, name)(spark, odd_dir).collect()
+
+
+def test_forest_training_deals_many_rows_to_many_tasks(spark, monkeypatch):
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = VectorAssembler(inputCols=["id"], outputCol="features").transform(spark.range(0, 400, 1, 2).withColumn("label", (F.col("id") % 2).cast("double")))
+    seen, fit = [], jobs.models.fit_random_forest
+    monkeypatch.setattr(jobs, "FOREST_ROWS", 50)
+    monkeypatch.setattr(jobs.models, "fit_random_forest",
+                        lambda train, *a, **b: seen.extend(train.rdd.glom().map(len).collect()) or fit(train, *a, **b))
+    scored, shares = jobs._class_scores(spark, rows, rows, 2, "test", "forest_tasks")
+    assert scored.count() == sum(seen) == 400 and shares == [0.5, 0.5]
+    assert len(seen) == 8 and max(seen) < 100
