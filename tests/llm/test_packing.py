@@ -42,6 +42,7 @@ def test_words_of_any_letters_and_marks_encode_as_in_whole_texts():
 
     path, pick = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(2)
     plain, encoder = Tokenizer.from_file(path), packing.WordEncoder(path, remember=50)
+    # Odd texts made up for the test.
     letters = "aAbéÉéΣσςİß'.,!$s t\n \u001c9漢가<|>"
     texts = ["".join(pick.choices(letters, k=pick.randrange(60))) for _ in range(2000)] + ["x <|startoftext|> Y", "", None]
     for k in range(0, len(texts), 500):
