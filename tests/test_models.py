@@ -179,6 +179,39 @@ def test_forest_scoring_needs_little_memory():
     assert scores[0] > scores[1] and len(set(scores.round(12))) == 2
 
 
+def test_isolation_paths_equal_a_walk_down_each_tree():
+    pick = np.random.default_rng(5)
+    trees = [models._grow_tree(pick.normal(size=(16, 3)), pick, 4) for _ in range(6)]
+    shape = len(trees), max(map(len, trees))
+    feature, left, right = np.full((3, *shape), -2)
+    threshold, path = np.zeros((2, *shape))
+    for t, nodes in enumerate(trees):
+        for k, *values in nodes:
+            feature[t, k], threshold[t, k], left[t, k], right[t, k], path[t, k] = values
+    forest = models.IsolationForestModel(["a", "b", "c"], feature, threshold, left, right, path, 16, 4)
+    rows = np.vstack([pick.normal(size=(40, 3)), [np.nan, np.inf, -np.inf]])
+
+    def walk(row, nodes, k=0):
+        _, f, limit, low, high, length = nodes[k]
+        return length if f < 0 else walk(row, nodes, low if row[f] < limit else high)
+
+    assert forest.path_lengths(rows) == pytest.approx([np.mean([walk(row, nodes) for nodes in trees]) for row in rows])
+
+
+def test_risk_forest_keeps_only_what_it_reads_and_each_rows_nodes(spark, monkeypatch):
+    feats = spark.range(60).selectExpr("id as user_id", "2 as week", "int(id % 3 = 0) as fraud_flag_14d", "0 as abuse_flag_14d", "id % 7 as x", "'de' as country")
+    seen, fit = [], models.fit_random_forest
+
+    def few_trees(train, *args, **options):
+        seen.extend([train.columns, fit(train, *args, **options | {"trees": 2})])
+        return seen[1]
+
+    monkeypatch.setattr(models, "fit_random_forest", few_trees)
+    assert growth_jobs.train_risk(spark, "", feats=feats).count() == 60
+    assert seen[0] == ["features", "label_risk_any", "weight"]
+    assert seen[1].getCacheNodeIds()
+
+
 def test_points_are_sent_to_few_tiles():
     assert metrics.tile_count(300_000) == 16
     assert metrics.tile_count(5_000) == 3
