stream_login_bursts: find bursts in Spark's own windowed state

Symptom: Each micro-batch called Python once for every user with failed logins, and these calls took most of the CPU time.
Evidence: Over 707,000 logins, Python took 7,239 and the JVM 643 of the CPU seconds per input GB; the slowest stages were the per-user state calls.
Fix: A native streaming aggregation holds the failure times per user and clock hour (plus the burst span) until the watermark passes, and a kept table of found users makes each appear once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2995 -> 708 s, shuffle 0.37 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.64 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 11760 -> 1171 s, shuffle 2.20 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.89 GB, longest task 13 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1843 -> 797 s, shuffle 0.36 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -13,20 +13,13 @@ close together equal the batch job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.columns import micros
 from ..operators.linkage import running_totals, top_k_per_key
 from .sinks import Kept, StatefulStream
 
-MICROS_PER_MS = 1000
-
 
 def dedupe_by_key(stream: DataFrame, key: str, arrival_col: str, delay: str = "1 day") -> DataFrame:
     """Drop redelivered rows: a key seen before (within the arrival-time watermark) is dropped.
@@ -63,41 +56,27 @@ def latest_versions(updates: DataFrame, key: str, version: str = "version") -> D
 
 
 def stream_bursts(stream: DataFrame, key: str, time_col: str, k: int = 3, minutes: int = 5,
-                  delay: str = "7 days") -> DataFrame:
+                  delay: str = "7 days") -> StatefulStream:
     """Keys with more than k rows in some closed window [t - minutes, t], each emitted once.
 
-    State per key holds only the times that a future row could still share
-    a window with (those at or after watermark - span) and an emitted flag.
-    An event-time timeout drops a quiet key's state once the watermark has
-    passed its last time by the span.
+    Spark's state holds the times of a key's rows by clock hour, each hour
+    running on by ``minutes`` so that it holds every window that starts in it.
+    It is dropped once the watermark passes its end, and a key with very many
+    rows spreads over its hours. Kept are the keys already emitted.
     """
     span_us = minutes * 60 * 1_000_000
-    key_type = stream.schema[key].dataType.simpleString()
-    staged = stream.withWatermark(time_col, delay).select(key, time_col, micros(time_col).alias("_us"))
-
-    def update(key_value: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        times, emitted = (list(state.get[0]), bool(state.get[1])) if state.exists else ([], False)
-        for pdf in batches:
-            times.extend(pdf["_us"].astype("int64").tolist())
-        ts = np.sort(np.asarray(times, dtype=np.int64))
-        fire = False
-        if not emitted and len(ts):
-            # Rows in [t - span, t] for each anchor t; rows tied at t are all inside.
-            counts = np.searchsorted(ts, ts, side="right") - np.searchsorted(ts, ts - span_us, side="left")
-            fire = bool(counts.max() > k)
-        wm_us = state.getCurrentWatermarkMs() * MICROS_PER_MS
-        kept = [] if (emitted or fire) else ts[ts >= wm_us - span_us].tolist()
-        state.update((kept, emitted or fire))
-        if len(ts) and not (emitted or fire):
-            state.setTimeoutTimestamp(int((ts.max() + span_us) // MICROS_PER_MS) + 1)
-        if fire:
-            yield pd.DataFrame({key: [key_value[0]]})
-
-    return staged.groupBy(key).applyInPandasWithState(
-        update, f"{key} {key_type}", "times array<long>, emitted boolean", "Append", GroupStateTimeout.EventTimeTimeout)
+    hour = F.window(time_col, f"{60 + minutes} minutes", "1 hour")
+    times = stream.withWatermark(time_col, delay).groupBy(key, hour).agg(F.sort_array(F.collect_list(micros(time_col))).alias("_times"))
+    # Row i closes a burst if row i - k is within the span; the first k rows have none to compare with.
+    closing = F.filter("_times", lambda at, i: at - F.get("_times", i - k) <= span_us)
+    bursts = times.where(F.size(closing) > 0).select(key, F.lit(True).alias("_new"))
+
+    def step(rows: DataFrame, kept: Kept) -> DataFrame:
+        known = kept.last("found", rows).withColumn("_new", F.lit(False))
+        found = kept.keep("found", known.unionByName(rows).groupBy(key).agg(F.bool_and("_new").alias("_new")))
+        return found.where("_new").select(key)
+
+    return StatefulStream(bursts, step)
 
 
 def stream_running_totals(stream: DataFrame, key: str, time_col: str, amount: str, tie: str,

@@ -101,6 +101,27 @@ def test_stream_bursts_equals_batch(spark, scratch):
     assert sorted(got) == sorted(want) and len(got) == len(set(got))
 
 
+def test_stream_bursts_across_hours_are_emitted_once_without_a_call_per_key(spark, scratch):
+    minute = dt.timedelta(minutes=1)
+    at = {
+        1: [58, 59, 61, 63],  # exactly five minutes, across the hour
+        2: [58, 59, 61, 63 + 1 / 60],
+        3: [10, 10, 10, 10, 4000, 4001, 4001, 4002],  # bursts again days later
+        4: [10, 11, 12],
+        None: [119, 119, 120, 124],
+    }
+    rows = [(i, user, T0 + m * minute, "failed", T0 + m * minute) for user, times in at.items() for i, m in enumerate(times)]
+    made = []
+
+    def start(stream, out, ck):
+        made.append(ops.stream_bursts(stream, "user_id", "login_ts", k=3, minutes=5))
+        return append_to_table(made[-1], out, ck)
+
+    sink = _replay(spark, rows, LOGIN_SCHEMA, scratch, start)
+    assert sorted((r["user_id"] for r in spark.read.parquet(sink).collect()), key=str) == [1, 3, None]
+    assert "Pandas" not in made[0].rows._jdf.queryExecution().toString()
+
+
 def test_stream_hourly_counts_equal_batch(spark, scratch):
     rows = _logins()
     sink = _replay(spark, rows, LOGIN_SCHEMA, scratch, lambda s, out, ck: append_to_table(
