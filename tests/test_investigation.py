@@ -73,6 +73,19 @@ def test_edit_distance_screening_equals_a_full_scan(spark, sf001, block):
         assert r["lev_pep"] + r["lev_sanction"] == (scores[best] >= 0.88)
 
 
+def test_edit_distance_screening_measures_each_text_once(spark):
+    # Names made up for this test.
+    clients = spark.createDataFrame([(1, " ANA Lopez"), (1, " ANA Lopez"), (2, None), (3, " "), (4, "x" * 300), (5, "Bo Li")], "client_id long, client_name string")
+    listed = spark.createDataFrame([("Bo Lu", None, "Bo La", "SANCTION"), ("Ana Lopes", "ana lopez", " ", "PEP"), ("Bo Le", None, None, "PEP")],
+                                   "name string, alias_1 string, alias_2 string, type string")
+    found = kyc.screen_edit_distance(clients, listed)
+    assert sorted((tuple(r) for r in found.collect()), key=str) == [
+        (1, 1.0, "Ana Lopes", "PEP", 1, 0), (1, 1.0, "Ana Lopes", "PEP", 1, 0), (2, None, None, None, 0, 0), (3, 0.0, "Ana Lopes", "PEP", 0, 0),
+        (4, 0.0, "Ana Lopes", "PEP", 0, 0), (5, 0.8, "Bo Le", "PEP", 0, 0)]
+    # Inside the comparison of a name with an entry, both lengths are at hand.
+    assert "length(lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_arm_readout_equals_pandas(spark, sf001):
     weekly = load(spark, sf001, "behavior_weekly")
     rows = growth.net_revenue(weekly).toPandas()
