@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import micros
 from ..operators.linkage import running_totals, top_k_per_key
+from ..sources.io import stored
 from .sinks import Kept, StatefulStream
 
 
@@ -140,9 +141,10 @@ def close_running_totals(source: DataFrame, emitted: DataFrame, key: str, time_c
     after the key's emitted rows in (time, amount, tie) order, because rows
     are emitted in that order once the watermark passes them and later rows
     arrive at or after the watermark. Columns that the sink has added to the
-    output, such as the number of the micro-batch, are null.
+    output, such as the number of the micro-batch, are null. The buffered rows
+    are stored, since their running sum reads them several times.
     """
-    pending = source.join(emitted.select(tie), tie, "left_anti")
+    pending = stored(source.select(tie, key, time_col, amount).join(emitted.select(tie), tie, "left_anti"))
     last = emitted.join(source.select(tie, time_col, amount), tie).groupBy(key).agg(
         F.max_by(out_col, F.struct(time_col, amount, tie)).alias("_base"))
     ran = running_totals(pending, key, [time_col, amount, tie], amount, out_col)

@@ -91,6 +91,18 @@ def test_stream_running_totals_equals_batch(spark, scratch):
     assert got == pytest.approx(want)
 
 
+def test_closing_running_totals_finds_the_waiting_rows_once(spark):
+    day = dt.timedelta(days=1)
+    # One user's totals go on, one has no total yet, and rows without a user have none.
+    src = spark.createDataFrame([(1, 7, T0, 2.0), (2, 7, T0 + day, 3.0), (3, 7, T0 + 2 * day, 4.0), (4, 7, T0 + 2 * day, 4.0), (5, 8, T0, 1.0),
+                                 (6, None, T0, 1.0)], "txn_id long, user_id long, txn_ts timestamp, amount double")
+    emitted = spark.createDataFrame([(1, 7, 2.0, 0), (2, 7, 5.0, 1)], "txn_id long, user_id long, running_amount double, batch int")
+    closed = ops.close_running_totals(src, emitted, "user_id", "txn_ts", "amount", "txn_id")
+    assert sorted(map(tuple, closed.collect())) == [(3, 7, 9.0, None), (4, 7, 13.0, None), (5, 8, 1.0, None)]
+    # The running sum reads its rows more than once, and the search for them is no part of it.
+    assert "LeftAnti" not in closed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_stream_bursts_equals_batch(spark, scratch):
     rows = _logins()
     sink = _replay(spark, rows, LOGIN_SCHEMA, scratch, lambda s, out, ck: append_to_table(
